@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LABELS = {"LOH": 1.0, "no LOH": 0.0}
-FEATURES = ["vaf_f", "purity_f", "gap_loh", "gap_no_loh", "from_candidates", "has_vaf"]
+FEATURES = ["vaf_f", "purity_f", "gap_loh", "gap_no_loh", "gap_margin", "from_candidates", "has_vaf"]
 
 
 def pick_features(picks: DataFrame, candidates: DataFrame, analyzed: DataFrame, purity: DataFrame) -> DataFrame:
@@ -58,14 +58,19 @@ def pick_features(picks: DataFrame, candidates: DataFrame, analyzed: DataFrame,
     )
 
 
+def with_margin(features: DataFrame) -> DataFrame:
+    """How much nearer the frequency lies to the LOH expectation than to the other one."""
+    return features.withColumn("gap_margin", F.col("gap_no_loh") - F.col("gap_loh"))
+
+
 def fit_verdict_model(features: DataFrame):
     """Fit the model on decided picks; None when both calls are not represented."""
-    labeled = features.filter(F.col("label").isNotNull())
+    labeled = with_margin(features).filter(F.col("label").isNotNull())
     classes = labeled.select("label").distinct().count()
     if classes < 2:
         return None
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0)
     return Pipeline(stages=[assembler, model]).fit(labeled)
 
 
@@ -79,7 +84,7 @@ def predict_verdicts(features: DataFrame, model) -> DataFrame:
         p_loh = F.when(F.col("has_vaf") == 1.0, (F.col("gap_loh") < F.col("gap_no_loh")).cast("double"))
         scored = features.withColumn("p_loh", p_loh)
     else:
-        scored = model.transform(features).withColumn("p_loh", vector_to_array("probability")[1])
+        scored = model.transform(with_margin(features)).withColumn("p_loh", vector_to_array("probability")[1])
     predicted = F.when(F.col("p_loh") >= 0.5, F.lit("LOH")).when(F.col("p_loh").isNotNull(), F.lit("no LOH"))
     return scored.select(
         "pick_id",
