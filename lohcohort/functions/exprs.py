@@ -41,9 +41,9 @@ def round2(x: str | Column) -> Column:
     """Round to two decimals by picking the nearer of the two candidate doubles.
 
     ``lo = floor(100x)/100`` and ``hi = ceil(100x)/100``; on equal distance the
-    candidate whose hundredths count is even wins. This reproduces the rounding of
-    the original analysis (0.625 gives 0.62), which half-up and half-even rounding of
-    the decimal value do not.
+    candidate whose hundredths count is even wins, so 0.625 (stored just below
+    0.625) gives 0.62, where half-up and half-even rounding of the decimal value
+    give 0.63 and 0.62 at different inputs.
     """
     x = col_of(x)
     scaled = x * 100

@@ -74,8 +74,8 @@ def missing_headers(header_line: str | Column = "header_line") -> Column:
 def normalize_headers(manifest: DataFrame) -> DataFrame:
     """One row per header field of each distinct (file, header line).
 
-    ``name`` is the header with every space replaced by a dot, which is how the
-    original analysis turned header names into identifiers (``c. HGVS`` -> ``c..HGVS``).
+    ``name`` is the header with every space replaced by a dot, the identifier form
+    of a header name (``c. HGVS`` -> ``c..HGVS``).
     """
     files = manifest.select("file_path", "header_line").distinct()
     exploded = files.select("file_path", F.posexplode(header_fields()).alias("pos0", "header"))

@@ -1,7 +1,7 @@
 """Allele-loss arithmetic per paired site.
 
 ``c`` is the normal frequency and ``t`` the tumor frequency, both fractions. The
-operations keep the original order in doubles with no epsilon, because results
+operations keep this exact order in doubles with no epsilon, because results
 land exactly on the thresholds (``0.4/0.5`` and ``0.6/0.5``).
 """
 

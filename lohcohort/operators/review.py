@@ -1,8 +1,7 @@
 """Reviewer actions as table operations: gene picks, locus exclusions, variant picks.
 
-The original tool applied these one click at a time to one pair. Here each action
-log is a table, and every action of every pair is applied in one job with joins
-keyed by ``pair_id``.
+Each action log is a table, and every action of every pair is applied in one job
+with joins keyed by ``pair_id``.
 """
 
 from __future__ import annotations
