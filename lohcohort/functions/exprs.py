@@ -29,11 +29,13 @@ def clean_field(c: str | Column) -> Column:
     """Trim ASCII white space, drop one enclosing pair of double quotes, empty -> null.
 
     This is what a tab-separated reader with white-space trimming and quote handling
-    produces for one field. The text ``NA`` is kept as text. The field appears once
-    in the expression, so filters pushed down through it stay small.
+    produces for one field. The text ``NA`` is kept as text. The pattern runs only
+    on fields that start with a quote.
     """
     trimmed = F.btrim(col_of(c), F.lit(ASCII_WHITESPACE))
-    unquoted = F.regexp_replace(trimmed, r'(?s)^"(.*)"$', "$1")
+    unquoted = F.when(
+        trimmed.startswith('"'), F.regexp_replace(trimmed, r'(?s)^"(.*)"$', "$1")
+    ).otherwise(trimmed)
     return F.nullif(unquoted, F.lit(""))
 
 

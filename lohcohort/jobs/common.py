@@ -9,15 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lohcohort.plans.pipelines import Cohort
 from lohcohort.session import work_folder
-from lohcohort.sources.tables import CohortTables
+from lohcohort.sources.tables import CohortTables, fingerprint
 
 
 def tables(spark: SparkSession, tables_dir: str) -> CohortTables:
     return CohortTables(spark, tables_dir)
 
 
+def _code_digest() -> str:
+    """A digest of this package's source, so stored stages never outlive a code change."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as source:
+                digest.update(name.encode() + source.read())
+    return digest.hexdigest()[:12]
+
+
+CODE_DIGEST = _code_digest()
+
+
+def stage_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where the cohort's stage tables for these exact inputs and this code are kept."""
+    key = f"{CODE_DIGEST}-{fingerprint(spark, tables_dir, ('sample_manifest', 'variant_calls'))}"
+    return work_folder(spark, "stages", dataset_tag(tables_dir), key)
+
+
 def cohort(spark: SparkSession, tables_dir: str) -> Cohort:
-    return Cohort.from_tables(tables(spark, tables_dir))
+    """The cohort of a tables folder; its stage tables are built once and then reused."""
+    return Cohort.from_tables(tables(spark, tables_dir), stage_folder(spark, tables_dir))
 
 
 def dataset_tag(tables_dir: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lohcohort.jobs.base_sql import COHORT_CTES
 from lohcohort.jobs.common import cohort, results_folder, tables, write_table
 from lohcohort.operators import curation, review, verdict_model
-from lohcohort.session import work_folder
+from lohcohort.session import materialize, work_folder
 from lohcohort.sources.exclusion_store import ExclusionStore
 from lohcohort.jobs.common import dataset_tag
 
@@ -157,6 +157,6 @@ def loh_verdict_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = verdict_model.pick_features(
         tables(spark, tables_dir).variant_picks, c.candidates, c.analyzed, c.sample_purity
     )
-    features = features.checkpoint()
+    features = materialize(features, "verdict_features")
     model = verdict_model.fit_verdict_model(features)
     return verdict_model.predict_verdicts(features, model)

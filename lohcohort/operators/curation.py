@@ -3,7 +3,7 @@
 A reviewer looks at the purity box plot, deletes the points beyond the whiskers and
 looks again. Here every pair is curated at once: each round is one grouped
 aggregation (quartiles per pair) and one join, and the loop runs until no pair
-loses a value. The state is checkpointed to the shared checkpoint folder every
+loses a value. The state is stored under the shared checkpoint folder every
 round, so lineage stays short and a lost executor recomputes one round only.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lohcohort.functions.stats import hundredths
 from lohcohort.operators.loh import is_informative
+from lohcohort.session import materialize
 
 WHISKER_IQR = 1.5
 
@@ -33,7 +34,7 @@ def iterative_outlier_curation(analyzed: DataFrame, pairs: DataFrame, checkpoint
     rounds = pairs.select("pair_id").distinct().withColumn("rounds", F.lit(0))
     state = start
     if checkpoint:
-        state = state.checkpoint()
+        state = materialize(state, "curation")
     while True:
         live = state.filter("active")
         quart = live.groupBy("pair_id").agg(F.percentile("purity_pct", [0.25, 0.75], F.col("cnt")).alias("_q"))
@@ -49,7 +50,7 @@ def iterative_outlier_curation(analyzed: DataFrame, pairs: DataFrame, checkpoint
             & F.coalesce((F.col("purity_pct") < F.col("low")) | (F.col("purity_pct") > F.col("high")), F.lit(False)),
         )
         if checkpoint:
-            flagged = flagged.checkpoint()
+            flagged = materialize(flagged, "curation")
         changed = flagged.filter("out").select("pair_id").distinct()
         if changed.isEmpty():
             break
@@ -58,8 +59,7 @@ def iterative_outlier_curation(analyzed: DataFrame, pairs: DataFrame, checkpoint
         )
         state = flagged.select("pair_id", "purity_pct", "cnt", (F.col("active") & ~F.col("out")).alias("active"))
         if checkpoint:
-            rounds = rounds.checkpoint()
-            state = state.checkpoint()
+            rounds = materialize(rounds, "curation")
     cents = hundredths("purity_pct") * F.col("cnt")
     final = state.groupBy("pair_id").agg(
         F.sum("cnt").alias("n_start"),

@@ -8,6 +8,7 @@ the joins.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from lohcohort.functions.ordering import asc_last, rank_within
 from lohcohort.functions.stats import mean_of_hundredths
 from lohcohort.operators import exports, loh, variants
-from lohcohort.session import checkpoint_root
+from lohcohort.session import materialize, stored
 from lohcohort.sources.tables import CohortTables
 
 ANALYZED_COLUMNS = [
@@ -150,19 +151,32 @@ def cohort_summary(analyzed: DataFrame, candidates: DataFrame, pairs: DataFrame)
 
 @dataclass
 class Cohort:
-    """The analysis of one cohort, built lazily from its manifest and export lines."""
+    """The analysis of one cohort, built lazily from its manifest and export lines.
+
+    With a ``stage_folder``, the stage tables (cleaned lines, the pairing join,
+    analyzed sites, candidate lists) are written there once and read by every later
+    use; the folder must be specific to the inputs and the code that built it.
+    Without one, only the analyzed sites are stored, in a fresh folder.
+    """
 
     manifest: DataFrame
     calls: DataFrame
+    stage_folder: str | None = None
 
     @classmethod
-    def from_tables(cls, tables: CohortTables) -> Cohort:
-        return cls(tables.manifest, tables.calls)
+    def from_tables(cls, tables: CohortTables, stage_folder: str | None = None) -> Cohort:
+        return cls(tables.manifest, tables.calls, stage_folder)
+
+    def _stage(self, name: str, build, always: bool = False) -> DataFrame:
+        spark = self.manifest.sparkSession
+        if self.stage_folder is not None:
+            return stored(spark, os.path.join(self.stage_folder, name), build)
+        return materialize(build(), name) if always else build()
 
     @cached_property
     def lines(self) -> DataFrame:
         """Cleaned lines of the used, valid files (see ``ingest_variant_exports``)."""
-        return exports.ingest_variant_exports(self.manifest, self.calls)
+        return self._stage("lines", lambda: exports.ingest_variant_exports(self.manifest, self.calls))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -175,7 +189,7 @@ class Cohort:
     @cached_property
     def paired_all(self) -> DataFrame:
         """The pairing join before the heterozygous filter."""
-        return variants.paired_join(self.clean_lines)
+        return self._stage("paired_all", lambda: variants.paired_join(self.clean_lines))
 
     @cached_property
     def paired(self) -> DataFrame:
@@ -183,14 +197,13 @@ class Cohort:
 
     @cached_property
     def analyzed_full(self) -> DataFrame:
-        """Analyzed sites with helper columns, checkpointed as a stage boundary.
+        """Analyzed sites with helper columns, stored once as a stage boundary.
 
         Downstream aggregates then plan against a stored table instead of inlining
         the per-site arithmetic into their pushed-down filters, and a lost
         executor recomputes from here rather than from the raw lines.
         """
-        checkpoint_root(self.manifest.sparkSession)
-        return analyze_sites(self.paired).checkpoint()
+        return self._stage("analyzed", lambda: analyze_sites(self.paired), always=True)
 
     @cached_property
     def analyzed(self) -> DataFrame:
@@ -198,12 +211,17 @@ class Cohort:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return somatic_candidates(self.clean_lines).select(*CANDIDATE_RANKED_COLUMNS)
+        return self._stage(
+            "candidates", lambda: somatic_candidates(self.clean_lines).select(*CANDIDATE_RANKED_COLUMNS)
+        )
 
     @cached_property
     def candidates_rescued(self) -> DataFrame:
-        return somatic_candidates(self.clean_lines, rescue=True, paired_all=self.paired_all).select(
-            *CANDIDATE_RANKED_COLUMNS
+        return self._stage(
+            "candidates_rescued",
+            lambda: somatic_candidates(self.clean_lines, rescue=True, paired_all=self.paired_all).select(
+                *CANDIDATE_RANKED_COLUMNS
+            ),
         )
 
     @cached_property

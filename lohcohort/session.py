@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # Whole-stage code for the parsing and rounding expressions gets long; methods over
+    # the JVM's 8 KB compile limit would run interpreted, so longer ones are split.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,6 +33,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lohco
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
+    builder = builder.config("spark.driver.extraJavaOptions", "-XX:-DontCompileHugeMethods")
     return builder.getOrCreate()
 
 
@@ -59,3 +63,32 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
 def fresh_work_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under the shared checkpoint root."""
     return work_folder(spark, *parts, uuid.uuid4().hex)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def stored(spark: SparkSession, path: str, build):
+    """The table at ``path``; when it was never completely written, ``build()`` writes it first.
+
+    A table counts as written once its ``_SUCCESS`` marker exists, so an interrupted
+    write is simply redone (overwriting the partial files).
+    """
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def materialize(df, *parts: str):
+    """Write ``df`` once as Parquet to a fresh folder under the checkpoint root; read it back.
+
+    This cuts the lineage like a checkpoint, computes the plan a single time, and
+    lets later steps prune columns and push filters into the stored files.
+    """
+    path = fresh_work_folder(df.sparkSession, "stages", *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -6,6 +6,7 @@ lazy; Catalyst prunes columns and pushes filters into the scans.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -48,3 +49,26 @@ class CohortTables:
     @property
     def variant_picks(self) -> DataFrame:
         return read_table(self.spark, self.folder, "variant_picks")
+
+
+def fingerprint(spark: SparkSession, folder: str, names: tuple[str, ...] = TABLE_NAMES) -> str:
+    """A digest of the files behind the named tables: paths, sizes and modification times.
+
+    Any rewrite of an input table changes it, so results keyed by it are never stale.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            digest.update(f"{name}:absent;".encode())
+            continue
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        digest.update((name + ":" + ";".join(sorted(entries))).encode())
+    return digest.hexdigest()[:16]

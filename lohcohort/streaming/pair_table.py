@@ -3,7 +3,7 @@
 Rows are stored in hash buckets of ``pair_id`` (a partition column). An upsert
 rewrites only the buckets holding changed pairs, with dynamic partition
 overwrite: the bucket's other pairs are carried over, the changed pairs' rows are
-replaced. The new bucket contents are checkpointed before the write, so the job
+replaced. The new bucket contents are stored once before the write, so the job
 never reads the files it is replacing, and a rerun of the same upsert writes the
 same files.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lohcohort.session import checkpoint_root
+from lohcohort.session import checkpoint_root, materialize, path_exists
 
 BUCKET = "bucket"
 
@@ -22,13 +22,6 @@ def bucket_of(key: str = "pair_id", buckets: int = 16):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class PairTable:
     """Rows of a fixed schema, keyed by ``pair_id``; a pair may own many rows."""
 
@@ -82,7 +75,7 @@ class PairTable:
             touched = stored.join(touched_buckets, BUCKET, "left_semi")
             kept = touched.join(changed.select("pair_id"), "pair_id", "left_anti").select(*self.columns, BUCKET)
             new_buckets = kept.unionByName(new_buckets)
-        materialized = new_buckets.checkpoint()
+        materialized = materialize(new_buckets, "pair_table")
         (
             materialized.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

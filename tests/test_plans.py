@@ -6,6 +6,9 @@ import pytest
 
 from lohcohort.jobs import core, quality, review, sites, summaries
 from lohcohort.jobs.common import cohort
+from lohcohort.operators import variants
+from lohcohort.plans.pipelines import Cohort
+from lohcohort.sources.tables import CohortTables
 
 PER_PAIR_JOBS = [
     core.build_paired_sites,
@@ -47,7 +50,8 @@ def test_plan_shape(spark, small_tables, job):
 
 
 def test_scan_reads_only_needed_columns(spark, small_tables):
-    plan = plan_text(core.pair_variants(spark, small_tables))
+    lazy = Cohort.from_tables(CohortTables(spark, small_tables))
+    plan = plan_text(variants.pair_variants(lazy.clean_lines))
     scans = [line for line in plan.splitlines() if "variant_calls.parquet" in line]
     assert scans
     for line in scans:
@@ -56,5 +60,6 @@ def test_scan_reads_only_needed_columns(spark, small_tables):
 
 
 def test_role_filter_pushed_to_manifest_scan(spark, small_tables):
-    plan = plan_text(core.tumor_only_calls(spark, small_tables))
+    lazy = Cohort.from_tables(CohortTables(spark, small_tables))
+    plan = plan_text(variants.tumor_only_calls(lazy.clean_lines))
     assert "PushedFilters" in plan
