@@ -18,6 +18,7 @@ from lohcohort.jobs.common import cohort, results_folder, tables, write_table
 from lohcohort.operators import display, exports, variants
 from lohcohort.plans import pipelines
 from lohcohort.plans.run import LINE_COLUMNS, run_cohort
+from lohcohort.sources.results import read_results, write_results
 
 PAIRED_OUT = variants.PAIRED_COLUMNS
 LINE_OUT = LINE_COLUMNS
@@ -100,10 +101,10 @@ def results_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write paired sites, candidates and analyzed sites to one folder; reload analyzed."""
     c = cohort(spark, tables_dir)
     folder = results_folder(spark, tables_dir, "round_trip")
-    write_table(c.paired.select(*PAIRED_OUT), f"{folder}/paired")
-    write_table(c.candidates, f"{folder}/candidates")
-    write_table(c.analyzed, f"{folder}/analyzed")
-    return spark.read.parquet(f"{folder}/analyzed")
+    write_results(
+        {"paired": c.paired.select(*PAIRED_OUT), "candidates": c.candidates, "analyzed": c.analyzed}, folder
+    )
+    return read_results(spark, folder)["analyzed"]
 
 
 RESULTS_ROUND_TRIP_SQL = BUILD_ANALYZED_SITES_SQL

@@ -42,20 +42,39 @@ def sort_by_locus(candidates: DataFrame) -> DataFrame:
     return rank_within(candidates.drop("rank"), candidate_order())
 
 
-def page_variants(sites: DataFrame, page: int = 1, size: int = PAGE_SIZE) -> DataFrame:
-    """Rows of display page ``page`` of every pair, by the existing rank."""
+def page_variants(
+    sites: DataFrame,
+    page: int = 1,
+    size: int = PAGE_SIZE,
+    order_by: list | None = None,
+    search: str | None = None,
+) -> DataFrame:
+    """Rows of display page ``page`` of every pair.
+
+    By default pages follow the existing ``rank``. ``search`` keeps rows containing
+    the text (any case) first; ``order_by`` re-sorts each pair (ties by rank) and the
+    page follows that order, given in a ``page_rank`` column.
+    """
+    if search is None and order_by is None:
+        first, last = (page - 1) * size, page * size
+        return sites.filter((F.col("rank") > first) & (F.col("rank") <= last))
+    rows = sites if search is None else sites.filter(_matches(search))
+    order = [*(order_by or []), F.col("rank").asc()]
+    window = Window.partitionBy("pair_id").orderBy(*order)
+    ranked = rows.withColumn("page_rank", F.row_number().over(window).cast("long"))
     first, last = (page - 1) * size, page * size
-    return sites.filter((F.col("rank") > first) & (F.col("rank") <= last))
+    return ranked.filter((F.col("page_rank") > first) & (F.col("page_rank") <= last))
 
 
-def search_variants(sites: DataFrame, search: str, size: int = PAGE_SIZE) -> DataFrame:
-    """Rows containing ``search`` (any case) in a text column; first page of matches per pair."""
+def _matches(search: str):
     needle = F.lit(search.lower())
     hit = None
     for name in SEARCH_COLUMNS:
         found = F.coalesce(F.lower(F.col(name)).contains(needle), F.lit(False))
         hit = found if hit is None else hit | found
-    matches = sites.filter(hit)
-    window = Window.partitionBy("pair_id").orderBy(F.col("rank").asc())
-    ranked = matches.withColumn("page_rank", F.row_number().over(window).cast("long"))
-    return ranked.filter(F.col("page_rank") <= size)
+    return hit
+
+
+def search_variants(sites: DataFrame, search: str, size: int = PAGE_SIZE) -> DataFrame:
+    """Rows containing ``search`` (any case) in a text column; first page of matches per pair."""
+    return page_variants(sites, page=1, size=size, search=search)

@@ -108,3 +108,12 @@ def test_empty_inputs(spark):
     cohort = Cohort(edge_pair.manifest(spark), edge_pair.calls(spark).limit(0))
     assert cohort.analyzed.count() == 0
     assert cohort.summary.first()["n_sites"] == 0
+
+
+def test_paging_with_search_and_order(cohort):
+    from lohcohort.operators import display
+
+    pages = display.page_variants(cohort.analyzed, page=1, size=3, order_by=[F.col("purity_pct").desc_nulls_last()])
+    assert [r["purity_pct"] for r in pages.orderBy("page_rank").collect()] == [109.91, 100.0, 75.0]
+    found = display.page_variants(cohort.analyzed, page=1, size=50, search="CHR1:")
+    assert {edge_pair.case_of(r["hgvs_c"]) for r in found.collect()} == {1, 2}
