@@ -255,3 +255,23 @@ WHERE n.role = 'normal'
 GROUP BY n.file_path HAVING count(*) >= 2
 """
 )
+
+
+def purity_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pair's purity with a standard error and 95% interval from its site purities."""
+    c = cohort(spark, tables_dir)
+    return summary.purity_confidence(c.analyzed, c.pairs)
+
+
+PURITY_CONFIDENCE_SQL = (
+    COHORT_CTES
+    + f"""
+SELECT p.pair_id, CAST(coalesce(m.n_used, 0) AS BIGINT) AS n_used, m.purity_pct, m.sd_pct,
+       m.sd_pct / sqrt(m.n_used) AS se_pct,
+       m.purity_pct - {summary.Z_95} * m.sd_pct / sqrt(m.n_used) AS ci_low,
+       m.purity_pct + {summary.Z_95} * m.sd_pct / sqrt(m.n_used) AS ci_high
+FROM pairs p LEFT JOIN (
+  SELECT pair_id, count(*) AS n_used, {_MEAN_CENTS} AS purity_pct, stddev_samp(purity_pct) AS sd_pct
+  FROM analyzed WHERE loh IN ('CIS', 'TRANS') GROUP BY pair_id) m ON p.pair_id = m.pair_id
+"""
+)

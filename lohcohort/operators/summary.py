@@ -177,3 +177,32 @@ def loh_by_chromosome(analyzed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("loh") == "TRANS", F.lit(1))).alias("n_trans"),
         mean_of_hundredths(F.when(informative, F.col("purity_pct"))).alias("mean_purity"),
     )
+
+
+# Two-sided 95% normal quantile for the interval of a pair's mean purity.
+Z_95 = 1.959963984540054
+
+
+def purity_confidence(analyzed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each pair's purity with its standard error and a normal 95% interval.
+
+    Over the CIS and TRANS site purities: ``se = sd / sqrt(n)``; the interval is
+    ``purity_pct -/+ 1.96 se``. SD, error and interval are null below two sites.
+    """
+    informative = analyzed.filter(is_informative())
+    moments = informative.groupBy("pair_id").agg(
+        F.count(F.lit(1)).alias("n_used"),
+        mean_of_hundredths("purity_pct").alias("purity_pct"),
+        sd_of_hundredths("purity_pct").alias("sd_pct"),
+    )
+    se = F.col("sd_pct") / F.sqrt(F.col("n_used").cast("double"))
+    joined = pairs.join(moments.withColumn("se_pct", se), "pair_id", "left")
+    return joined.select(
+        "pair_id",
+        F.coalesce(F.col("n_used"), F.lit(0)).cast("long").alias("n_used"),
+        "purity_pct",
+        "sd_pct",
+        "se_pct",
+        (F.col("purity_pct") - F.lit(Z_95) * F.col("se_pct")).alias("ci_low"),
+        (F.col("purity_pct") + F.lit(Z_95) * F.col("se_pct")).alias("ci_high"),
+    )
