@@ -131,7 +131,8 @@ def append_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 APPEND_EXCLUSIONS_SQL = """
-SELECT pair_id, locus, min(excluded_at) AS first_excluded_at, max(excluded_at) AS last_excluded_at,
+SELECT pair_id, locus, timezone('UTC', min(excluded_at)) AS first_excluded_at,
+       timezone('UTC', max(excluded_at)) AS last_excluded_at,
        CAST(count(DISTINCT entry_id) AS BIGINT) AS n_entries, list_sort(list(DISTINCT reviewer)) AS reviewers
 FROM (SELECT DISTINCT ON (entry_id) * FROM locus_exclusions)
 GROUP BY pair_id, locus
