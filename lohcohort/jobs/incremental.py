@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lohcohort.jobs.base_sql import COHORT_CTES
-from lohcohort.jobs.common import cohort, dataset_tag, results_folder, tables, write_table
+from lohcohort.jobs.common import CODE_DIGEST, cohort, dataset_tag, results_folder, tables, write_table
 from lohcohort.jobs.core import COHORT_PURITY_RUN_SQL
 from lohcohort.jobs.review import CURATED_SAMPLE_PURITY_SQL
 from lohcohort.session import work_folder
@@ -25,7 +25,8 @@ from lohcohort.streaming.incremental import (
 
 
 def _stream_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
-    return work_folder(spark, "streams", dataset_tag(tables_dir), job)
+    """Progress, arrival logs and results of one job; a new code version starts afresh."""
+    return work_folder(spark, "streams", dataset_tag(tables_dir), CODE_DIGEST, job)
 
 
 def upsert_pair_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def upsert_pair_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     manifest = t.manifest
     updater = PairResultsUpdater(
-        spark, work_folder(spark, "upserts", dataset_tag(tables_dir)), t.calls, manifest.schema
+        spark, work_folder(spark, "upserts", dataset_tag(tables_dir), CODE_DIGEST), t.calls, manifest.schema
     )
     year = F.year("uploaded_at")
     years = sorted(r[0] for r in manifest.select(year.alias("y")).distinct().collect() if r[0] is not None)

@@ -13,7 +13,7 @@ from lohcohort.jobs.common import cohort, results_folder, tables, write_table
 from lohcohort.operators import curation, review, verdict_model
 from lohcohort.session import materialize, work_folder
 from lohcohort.sources.exclusion_store import ExclusionStore
-from lohcohort.jobs.common import dataset_tag
+from lohcohort.jobs.common import CODE_DIGEST, dataset_tag
 
 _SELECTED = """
 picks AS (SELECT DISTINCT pair_id, gene FROM gene_picks),
@@ -126,7 +126,7 @@ FROM sample_purity s JOIN curated c ON s.pair_id = c.pair_id
 
 def append_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every exclusion entry into the stored set; entries already stored are ignored."""
-    store = ExclusionStore(spark, work_folder(spark, "exclusions", dataset_tag(tables_dir)))
+    store = ExclusionStore(spark, work_folder(spark, "exclusions", dataset_tag(tables_dir), CODE_DIGEST))
     return store.append(tables(spark, tables_dir).exclusions, batch_id="all")
 
 

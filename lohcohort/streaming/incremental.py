@@ -32,22 +32,52 @@ CANDIDATE_SCHEMA = "pair_id string, locus string, gene string, hgvs_c string, va
 CURATED_SCHEMA = "pair_id string, purity_pct double, n_informative bigint, n_removed bigint"
 
 
+FILE_BUCKETS = 64
+
+
+def file_bucket(column: str = "file_path", buckets: int = FILE_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
 class ArrivalLog:
-    """Rows received so far, one Parquet folder per batch id."""
+    """Rows received so far, one Parquet folder per batch id.
+
+    With ``bucket_column`` the rows of each batch are also partitioned by a hash
+    bucket of that column, so reading the rows of a few keys touches only their
+    buckets' files.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, bucket_column: str | None = None):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.bucket_column = bucket_column
 
     def write(self, rows: DataFrame, batch_id: str | int) -> None:
-        rows.write.mode("overwrite").parquet(os.path.join(self.folder, f"batch={batch_id}"))
+        path = os.path.join(self.folder, f"batch={batch_id}")
+        if self.bucket_column is None:
+            rows.write.mode("overwrite").parquet(path)
+        else:
+            rows.withColumn("key_bucket", file_bucket(self.bucket_column)).write.mode("overwrite").partitionBy(
+                "key_bucket"
+            ).parquet(path)
 
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.folder):
             return self.spark.createDataFrame([], self.schema)
         logged = self.spark.read.option("basePath", self.folder).parquet(self.folder)
-        return logged.drop("batch")
+        return logged.drop("batch", "key_bucket")
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """Logged rows whose bucket column is one of ``keys`` (a one-column frame)."""
+        if not path_exists(self.spark, self.folder):
+            return self.spark.createDataFrame([], self.schema)
+        logged = self.spark.read.option("basePath", self.folder).parquet(self.folder)
+        column = self.bucket_column
+        wanted = keys.select(F.col(keys.columns[0]).alias(column)).distinct()
+        buckets = sorted({r[0] for r in wanted.select(file_bucket(column)).distinct().collect()})
+        pruned = logged.filter(F.col("key_bucket").isin(buckets))
+        return pruned.join(wanted, column, "left_semi").drop("batch", "key_bucket")
 
 
 def _recompute(manifest_rows: DataFrame, calls: DataFrame, output: str) -> DataFrame:
@@ -97,7 +127,7 @@ class ExportStreamProcessor:
         self.manifest_schema = manifest_schema
         self.calls_schema = calls_schema
         self.manifest_log = ArrivalLog(spark, os.path.join(folder, "manifest"), manifest_schema)
-        self.lines_log = ArrivalLog(spark, os.path.join(folder, "lines"), calls_schema)
+        self.lines_log = ArrivalLog(spark, os.path.join(folder, "lines"), calls_schema, bucket_column="file_path")
         schema = SUMMARY_SCHEMA if output == "summary" else CANDIDATE_SCHEMA
         self.table = PairTable(spark, os.path.join(folder, output), schema)
 
@@ -123,7 +153,8 @@ class ExportStreamProcessor:
             .distinct()
         )
         manifest_rows = logged_manifest.join(changed, "pair_id", "left_semi")
-        rows = _recompute(manifest_rows, self.lines_log.read(), self.output)
+        lines_needed = self.lines_log.read_keys(manifest_rows.select("file_path"))
+        rows = _recompute(manifest_rows, lines_needed, self.output)
         self.table.upsert(rows, changed)
 
     def start(self, manifest_stream: DataFrame, calls_stream: DataFrame, available_now: bool = True) -> StreamingQuery:
