@@ -6,7 +6,7 @@ on the rank, so one job serves the page of every pair at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lohcohort.functions.exprs import chrom_num_of, chromosome_order, pos_num_of
@@ -60,8 +60,7 @@ def page_variants(
         return sites.filter((F.col("rank") > first) & (F.col("rank") <= last))
     rows = sites if search is None else sites.filter(_matches(search))
     order = [*(order_by or []), F.col("rank").asc()]
-    window = Window.partitionBy("pair_id").orderBy(*order)
-    ranked = rows.withColumn("page_rank", F.row_number().over(window).cast("long"))
+    ranked = rank_within(rows, order, name="page_rank")
     first, last = (page - 1) * size, page * size
     return ranked.filter((F.col("page_rank") > first) & (F.col("page_rank") <= last))
 
