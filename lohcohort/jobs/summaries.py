@@ -275,3 +275,22 @@ FROM pairs p LEFT JOIN (
   FROM analyzed WHERE loh IN ('CIS', 'TRANS') GROUP BY pair_id) m ON p.pair_id = m.pair_id
 """
 )
+
+
+def class_disagreement_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs whose CIS and TRANS mean purities differ by more than 20 points."""
+    return summary.class_disagreement(cohort(spark, tables_dir).analyzed)
+
+
+CLASS_DISAGREEMENT_PAIRS_SQL = (
+    COHORT_CTES
+    + f""",
+by_class AS (
+  SELECT pair_id, loh, count(*) AS n, {_MEAN_CENTS} AS mean_pct
+  FROM analyzed WHERE purity_pct IS NOT NULL GROUP BY pair_id, loh)
+SELECT c.pair_id, CAST(c.n AS BIGINT) AS n_cis, c.mean_pct AS cis_mean, CAST(t.n AS BIGINT) AS n_trans,
+       t.mean_pct AS trans_mean, t.mean_pct - c.mean_pct AS gap
+FROM by_class c JOIN by_class t ON c.pair_id = t.pair_id AND c.loh = 'CIS' AND t.loh = 'TRANS'
+WHERE abs(t.mean_pct - c.mean_pct) > {summary.CLASS_GAP_POINTS}
+"""
+)

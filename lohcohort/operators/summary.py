@@ -206,3 +206,32 @@ def purity_confidence(analyzed: DataFrame, pairs: DataFrame) -> DataFrame:
         (F.col("purity_pct") - F.lit(Z_95) * F.col("se_pct")).alias("ci_low"),
         (F.col("purity_pct") + F.lit(Z_95) * F.col("se_pct")).alias("ci_high"),
     )
+
+
+# Gap between the CIS and TRANS mean purities of a pair, in percentage points, beyond
+# which the pair is flagged.
+CLASS_GAP_POINTS = 20.0
+
+
+def class_disagreement(analyzed: DataFrame, margin: float = CLASS_GAP_POINTS) -> DataFrame:
+    """Pairs whose CIS and TRANS sites disagree on purity by more than ``margin`` points.
+
+    Loss of one copy predicts the same tumor fraction from both classes; a large gap
+    points to copy-number change, a subclonal loss or a mismatched pair.
+    """
+    by_class = purity_by_class(analyzed)
+    cis = by_class.filter(F.col("loh") == "CIS").select(
+        "pair_id", F.col("n").alias("n_cis"), F.col("mean_pct").alias("cis_mean")
+    )
+    trans = by_class.filter(F.col("loh") == "TRANS").select(
+        "pair_id", F.col("n").alias("n_trans"), F.col("mean_pct").alias("trans_mean")
+    )
+    both = cis.join(trans, "pair_id", "inner").withColumn("gap", F.col("trans_mean") - F.col("cis_mean"))
+    return both.filter(F.abs(F.col("gap")) > margin).select(
+        "pair_id",
+        F.col("n_cis").cast("long"),
+        "cis_mean",
+        F.col("n_trans").cast("long"),
+        "trans_mean",
+        "gap",
+    )
