@@ -69,9 +69,11 @@ def build_paired_sites(clean_lines: DataFrame) -> DataFrame:
     return variants.paired_join(clean_lines).transform(variants.keep_heterozygous)
 
 
-def analyze_sites(paired: DataFrame) -> DataFrame:
+def analyze_sites(paired: DataFrame, ranked: bool = True) -> DataFrame:
     """Normalize, classify and estimate purity for every paired site, with a rank.
 
+    ``ranked=False`` leaves out the display rank, for callers that only aggregate.
+
     Keeps helper columns (``vaf_tumor``, ``purity_raw``, ``chrom_num``, ``pos_num``,
     ``matched``) next to the published ones; callers select what they need.
     """
@@ -92,7 +94,7 @@ def analyze_sites(paired: DataFrame) -> DataFrame:
         .transform(loh.estimate_site_purity)
         .transform(loh.expected_somatic_vaf)
     )
-    return rank_within(sites, genomic_order())
+    return rank_within(sites, genomic_order()) if ranked else sites
 
 
 def rank_candidates(candidates: DataFrame) -> DataFrame:
@@ -232,6 +234,17 @@ class Cohort:
     def sample_purity(self) -> DataFrame:
         return sample_purity(self.analyzed, self.pairs)
 
+    @cached_property
+    def candidate_rows(self) -> DataFrame:
+        """Distinct tumor-only candidates without their display rank."""
+        if self.stage_folder is not None:
+            return self.candidates.select(*variants.CANDIDATE_COLUMNS)
+        return variants.tumor_only_candidates(self.clean_lines).select(*variants.CANDIDATE_COLUMNS).distinct()
+
     @cached_property
     def summary(self) -> DataFrame:
-        return cohort_summary(self.analyzed, self.candidates, self.pairs)
+        """One row per pair. Counts need no display order, so without stored stages the
+        sites and candidates are aggregated unranked."""
+        if self.stage_folder is not None:
+            return cohort_summary(self.analyzed, self.candidates, self.pairs)
+        return cohort_summary(analyze_sites(self.paired, ranked=False), self.candidate_rows, self.pairs)

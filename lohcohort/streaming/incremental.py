@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lohcohort.operators import review
-from lohcohort.operators.variants import CANDIDATE_COLUMNS
 from lohcohort.plans.pipelines import Cohort
 from lohcohort.streaming.pair_table import PairTable, path_exists
 
@@ -85,7 +84,7 @@ def _recompute(manifest_rows: DataFrame, calls: DataFrame, output: str) -> DataF
     cohort = Cohort(manifest_rows, calls.join(files, "file_path", "left_semi"))
     if output == "summary":
         return cohort.summary
-    return cohort.candidates.select(*CANDIDATE_COLUMNS)
+    return cohort.candidate_rows
 
 
 class PairResultsUpdater:

@@ -1,4 +1,7 @@
-"""Column expressions evaluated on small hand-made values, odd ones included."""
+"""Column expressions evaluated on small hand-made values, odd ones included.
+
+All positions, coverages and field texts below are made up for the tests.
+"""
 
 from __future__ import annotations
 
