@@ -96,18 +96,21 @@ def cohort_purity_distribution(purity: DataFrame) -> DataFrame:
         F.max(p).alias("max"),
     )
     quant = exact_quantiles(purity, "purity_pct", COHORT_QUANTILES)
-
-    def at(q: float):
-        return quant.agg(F.max(F.when(F.col("q") == q, F.col("value")))).scalar()
-
-    return moments.select(
+    # All three quartiles travel in one struct, so the quantile plan runs once.
+    quartiles = quant.agg(
+        F.struct(
+            *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(name) for q, name in
+              zip(COHORT_QUANTILES, ("q25", "median", "q75"), strict=True)]
+        )
+    ).scalar()
+    return moments.withColumn("_q", quartiles).select(
         F.col("n_pairs").cast("long"),
         F.col("n_estimated").cast("long"),
         "mean",
         "min",
-        at(0.25).alias("q25"),
-        at(0.5).alias("median"),
-        at(0.75).alias("q75"),
+        F.col("_q.q25").alias("q25"),
+        F.col("_q.median").alias("median"),
+        F.col("_q.q75").alias("q75"),
         "max",
     )
 

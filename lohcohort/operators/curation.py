@@ -31,7 +31,7 @@ def iterative_outlier_curation(analyzed: DataFrame, pairs: DataFrame, checkpoint
         .agg(F.count(F.lit(1)).alias("cnt"))
         .withColumn("active", F.lit(True))
     )
-    rounds = pairs.select("pair_id").distinct().withColumn("rounds", F.lit(0))
+    changed_per_round = []
     state = start
     if checkpoint:
         state = materialize(state, "curation")
@@ -54,12 +54,8 @@ def iterative_outlier_curation(analyzed: DataFrame, pairs: DataFrame, checkpoint
         changed = flagged.filter("out").select("pair_id").distinct()
         if changed.isEmpty():
             break
-        rounds = rounds.join(changed.withColumn("hit", F.lit(1)), "pair_id", "left").select(
-            "pair_id", (F.col("rounds") + F.coalesce(F.col("hit"), F.lit(0))).alias("rounds")
-        )
+        changed_per_round.append(changed)
         state = flagged.select("pair_id", "purity_pct", "cnt", (F.col("active") & ~F.col("out")).alias("active"))
-        if checkpoint:
-            rounds = materialize(rounds, "curation")
     cents = hundredths("purity_pct") * F.col("cnt")
     final = state.groupBy("pair_id").agg(
         F.sum("cnt").alias("n_start"),
@@ -69,6 +65,15 @@ def iterative_outlier_curation(analyzed: DataFrame, pairs: DataFrame, checkpoint
             (F.sum(F.when(F.col("active"), F.col("cnt"))) * 100).cast("double"),
         ).alias("purity_pct"),
     )
+    all_pairs = pairs.select("pair_id").distinct()
+    if changed_per_round:
+        hits = changed_per_round[0]
+        for more in changed_per_round[1:]:
+            hits = hits.unionByName(more)
+        counted = hits.groupBy("pair_id").agg(F.count(F.lit(1)).alias("rounds"))
+        rounds = all_pairs.join(counted, "pair_id", "left").fillna(0, ["rounds"])
+    else:
+        rounds = all_pairs.withColumn("rounds", F.lit(0))
     joined = rounds.join(final, "pair_id", "left")
     zero = F.lit(0)
     return joined.select(
