@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lohcohort.jobs.common import cohort
 from lohcohort.operators import cohort as cohort_ops
 from lohcohort.operators import verdict_model
 from lohcohort.operators.exports import REQUIRED_HEADERS
+from tests.frames import assert_same_rows
 
 
 def test_exact_quantiles_against_numpy(spark):
@@ -172,3 +175,60 @@ def test_candidate_review_shape(spark, small_tables):
     per_pick = rows.groupby(["pick_id", "category"]).size()
     assert (per_pick >= 1).all()
     assert rows.groupby("pick_id").category.nunique().eq(2).all()
+
+
+def _clean_text(value):
+    if value is None or (isinstance(value, float) and math.isnan(value)):
+        return None
+    text = value.strip(" \t\n\r\f\v")
+    if len(text) >= 2 and text[0] == '"' and text[-1] == '"':
+        text = text[1:-1]
+    return text or None
+
+
+def _vaf(text):
+    if text is None:
+        return None
+    head = text.split("%", 1)[0].strip(" \t\n\r\f\v")
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", head):
+        return None
+    return float(head) / 100
+
+
+def test_reexport_differences_exact(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    manifest = spark.read.parquet(os.path.join(folder, "sample_manifest.parquet")).toPandas()
+    calls = spark.read.parquet(os.path.join(folder, "variant_calls.parquet")).select(
+        "file_path", "line_no", "gene", "pos_raw", "coverage"
+    ).toPandas().drop_duplicates(["file_path", "line_no"])
+    excluded = {"CYP2D6", "CYP1A2", "CYP2C19", "CYP3A4", "CYP3A5", "PMS2", "SDHA"}
+    lines = {}
+    for row in calls.itertuples(index=False):
+        gene, pos, cov = _clean_text(row.gene), _clean_text(row.pos_raw), _clean_text(row.coverage)
+        if gene in excluded or (cov is not None and "CNV" in cov):
+            continue
+        lines.setdefault(row.file_path, []).append((pos, _vaf(cov)))
+    expected = []
+    tumors = manifest[manifest.role == "tumor"].groupby(["pair_id", "file_path"]).uploaded_at.max().reset_index()
+    for pair, group in tumors.groupby("pair_id"):
+        if len(group) < 2:
+            continue
+        ordered = group.sort_values(["uploaded_at", "file_path"], ascending=False)
+        new_file, older = ordered.file_path.iloc[0], ordered.file_path.iloc[1:]
+        new_lines = lines.get(new_file, [])
+        for old_file in older:
+            old_lines = lines.get(old_file, [])
+            matched_new = set()
+            for pos_old, vaf_old in old_lines:
+                hits = [(i, v) for i, (p, v) in enumerate(new_lines) if p == pos_old]
+                if not hits:
+                    expected.append((pair, old_file, pos_old, vaf_old, None))
+                for i, vaf_new in hits:
+                    matched_new.add(i)
+                    if vaf_old != vaf_new:
+                        expected.append((pair, old_file, pos_old, vaf_old, vaf_new))
+            for i, (pos_new, vaf_new) in enumerate(new_lines):
+                if i not in matched_new:
+                    expected.append((pair, old_file, pos_new, None, vaf_new))
+    got = quality.reexport_differences(spark, folder).toPandas()
+    assert_same_rows(got, pd.DataFrame(expected, columns=["pair_id", "old_file", "pos_raw", "vaf_old", "vaf_new"]))
