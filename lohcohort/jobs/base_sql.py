@@ -55,6 +55,7 @@ def _pos_num(x: str) -> str:
     return f"TRY_CAST(nullif(regexp_extract({x}, ':g\\.([0-9]+)', 1), '') AS BIGINT)"
 
 
+clean_sql = _clean
 round2_sql = _round2
 vaf_sql = _vaf
 locus_sql = _locus

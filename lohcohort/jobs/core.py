@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lohcohort.jobs.base_sql import COHORT_CTES, chrom_num_sql, locus_sql, pos_num_sql, vaf_sql
+from lohcohort.jobs.base_sql import COHORT_CTES, chrom_num_sql, clean_sql, locus_sql, pos_num_sql, vaf_sql
 from lohcohort.jobs.common import cohort, results_folder, tables, write_table
 from lohcohort.operators import display, exports, variants
 from lohcohort.plans import pipelines
@@ -116,6 +116,14 @@ def read_variant_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.read_variant_exports(t.manifest, t.calls)
 
 
+READ_VARIANT_EXPORTS_SQL = f"""
+SELECT m.pair_id, m.role, c.file_path, c.line_no,
+       {", ".join(f"{clean_sql('c.' + name)} AS {name}" for name in exports.ALL_FIELDS)}
+FROM (SELECT DISTINCT * FROM variant_calls) c
+JOIN (SELECT DISTINCT pair_id, role, file_path FROM sample_manifest) m ON c.file_path = m.file_path
+"""
+
+
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header fields of each file with spaces replaced by dots."""
     return exports.normalize_headers(tables(spark, tables_dir).manifest)
@@ -135,6 +143,16 @@ def select_variant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.select_variant_columns(tables(spark, tables_dir).manifest)
 
 
+SELECT_VARIANT_COLUMNS_SQL = f"""
+SELECT file_path, len(missing) = 0 AS valid, missing
+FROM (
+  SELECT file_path,
+         list_filter({[h for h in exports.REQUIRED_HEADERS]},
+                     lambda x: NOT list_contains(string_split(header_line, chr(9)), x)) AS missing
+  FROM (SELECT DISTINCT file_path, header_line FROM sample_manifest))
+"""
+
+
 def _line_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort(spark, tables_dir).lines.select(*LINE_OUT)
 

@@ -232,3 +232,27 @@ def test_reexport_differences_exact(spark, data_root):
                     expected.append((pair, old_file, pos_new, None, vaf_new))
     got = quality.reexport_differences(spark, folder).toPandas()
     assert_same_rows(got, pd.DataFrame(expected, columns=["pair_id", "old_file", "pos_raw", "vaf_old", "vaf_new"]))
+
+
+def _fmt(x):
+    lo, hi = math.floor(x * 100) / 100, math.ceil(x * 100) / 100
+    if x - lo < hi - x:
+        r = lo
+    elif x - lo > hi - x:
+        r = hi
+    else:
+        r = lo if math.floor(x * 100) % 2 == 0 else hi
+    return f"{r:.2f}".rstrip("0").rstrip(".")
+
+
+def test_summary_labels_against_python(spark, small_tables):
+    c = cohort(spark, small_tables)
+    got = {(r["pair_id"], r["group"]): r["label"] for r in summaries.add_summary_labels(spark, small_tables).collect()}
+    for r in c.sample_purity.collect():
+        expected = None if r["purity_pct"] is None else _fmt(r["purity_pct"]) + "%"
+        assert got.pop((r["pair_id"], "ALL")) == expected
+    by_class = summaries.purity_by_class(spark, small_tables).collect()
+    for r in by_class:
+        sd = "NA" if r["sd_pct"] is None else _fmt(r["sd_pct"])
+        assert got.pop((r["pair_id"], r["loh"])) == f"Mean: {_fmt(r['mean_pct'])} ± {sd}"
+    assert not got
