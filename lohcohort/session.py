@@ -41,18 +41,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up when missing.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither
-    is set, as in local tests, a fresh folder is created and registered.
+    is set, as in local tests, a fresh folder is created and registered with the
+    context.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        root = tempfile.mkdtemp(prefix="lohcohort-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = tempfile.mkdtemp(prefix="lohcohort-checkpoints-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def work_folder(spark: SparkSession, *parts: str) -> str:
