@@ -77,11 +77,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def stored(spark: SparkSession, path: str, build):
     """The table at ``path``; when it was never completely written, ``build()`` writes it first.
 
-    A table counts as written once its ``_SUCCESS`` marker exists, so an interrupted
-    write is simply redone (overwriting the partial files).
+    The table is written to a private folder next to ``path`` and then renamed into
+    place, so concurrent jobs building the same table never see or clobber each
+    other's files: the first rename wins, and a later writer drops its own copy.
     """
-    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))):
+        return spark.read.parquet(path)
+    if fs.exists(target):
+        # A folder without its success marker: an interrupted direct write. Redo it.
         build().write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    private = f"{path}.writing-{uuid.uuid4().hex}"
+    build().write.parquet(private)
+    source = jvm.org.apache.hadoop.fs.Path(private)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        fs.delete(source, True)
     return spark.read.parquet(path)
 
 

@@ -36,3 +36,24 @@ def test_quarantine_names_missing_headers(spark, data_root):
         assert row["missing"]
     used = {r["file_path"] for r in written["lines"].select("file_path").distinct().collect()}
     assert not used & {r["file_path"] for r in quarantined}
+
+
+def test_stored_table_is_built_once_and_kept(spark):
+    from lohcohort.session import stored
+
+    path = os.path.join(tempfile.mkdtemp(prefix="lohcohort-stage-"), "nested", "table")
+    calls = []
+
+    def build(value):
+        def make():
+            calls.append(value)
+            return spark.createDataFrame([(value,)], "v int")
+
+        return make
+
+    first = stored(spark, path, build(1)).collect()
+    second = stored(spark, path, build(2)).collect()
+    assert [r["v"] for r in first] == [1] and [r["v"] for r in second] == [1]
+    assert calls == [1]
+    leftovers = [name for name in os.listdir(os.path.dirname(path)) if ".writing-" in name]
+    assert leftovers == []
