@@ -2,7 +2,7 @@
 
 On a cluster the session already names a shared checkpoint folder in
 ``spark.checkpoint.dir``; results that must survive lost executors are written
-there. Only when the setting is missing (local runs, tests) is a fresh folder made.
+there. Only a local session without the setting gets a fresh folder of its own.
 """
 
 from __future__ import annotations
@@ -38,11 +38,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lohco
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up when missing.
+    """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither
-    is set, as in local tests, a fresh folder is created and registered with the
-    context.
+    Reads ``spark.checkpoint.dir`` or the context's checkpoint folder. When neither is
+    set, a local session gets a fresh folder; on a cluster, where each machine would
+    write to its own disk, this is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -52,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="lohcohort-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root
