@@ -138,7 +138,7 @@ def judge(docs: DataFrame, habitual: float = 0.3) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~F.coalesce(rejected, F.lit(False))).alias("kept"),
         *[f"{r}_rate" for r in SOFT_RULES],
-    )
+    )
 
 
 def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
