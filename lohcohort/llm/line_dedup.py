@@ -6,8 +6,9 @@ number, stays.
 
 Near copies are found through deletion neighbourhoods: a line emits a hashed key for its
 words and for its words without each single one of them, and near copies share a key. As
-one edit always leaves the first or the last half of the words untouched, only lines that
-share such a half with another line emit their neighbourhood; no near copy is lost.
+one edit leaves the first or the last half of the words untouched, and all but one eighth
+of them, only lines that share such parts with another line emit their neighbourhood; no
+near copy is lost.
 Each key keeps its earliest line alone, so a key that a third of the corpus shares costs
 one row a line, never a pair of lines.
 """
@@ -26,23 +27,36 @@ MIN_WORDS = 5
 NEAR_WORDS = 10
 
 
-def _halves(w: Column) -> Column:
-    """Keys of the untouched half, for partners with as many words, one more and one fewer."""
+def outer_parts(w: Column, blocks: int) -> Column:
+    """Keys of a word list without each of its ``blocks`` equal parts in turn.
+
+    One edit lies inside one part, so near copies share a key. Parts are measured on the
+    shorter of two lines: the keys are given for partners with as many words or one more,
+    and again for partners with one word fewer.
+    """
     keys = []
     for shorter in (0, 1):
         size = F.size(w) - shorter
-        first = F.floor(size / 2).cast("int")
-        keys.append(F.xxhash64(F.lit("first"), size, F.slice(w, F.lit(1), first)))
-        keys.append(F.xxhash64(F.lit("last"), size, F.slice(w, F.size(w) - (size - first) + 1, size - first)))
+        cut = [F.floor(size * b / blocks).cast("int") for b in range(blocks + 1)]
+        for b in range(blocks):
+            after = size - cut[b + 1]
+            keys.append(F.xxhash64(F.lit(b), size, F.slice(w, F.lit(1), cut[b]), F.slice(w, F.size(w) - after + 1, after)))
     return F.array(*keys)
 
 
+def sharing_lines(lines_with_parts: DataFrame) -> DataFrame:
+    """Hashes of the lines that share one of their ``parts`` with another line."""
+    parts = lines_with_parts.select("line", F.explode("parts").alias("part"))
+    shared = parts.groupBy("part").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("part")
+    return parts.join(shared, "part", "left_semi").select("line").distinct()
+
+
 def line_table(docs: DataFrame) -> DataFrame:
-    """``place`` (doc_id, line number), ``line`` hash and half keys of each line that takes part."""
+    """``place`` (doc_id, line number), ``line`` hash and keys of both halves of each line that takes part."""
     exploded = docs.select("doc_id", F.posexplode(lines(F.col("text"))).alias("line_no", "text"))
     parts = exploded.select(F.struct("doc_id", "line_no").alias("place"), words(F.col("text")).alias("w")).filter(F.size("w") >= MIN_WORDS)
-    halves = F.when(F.size("w") >= NEAR_WORDS, _halves(F.col("w")))
-    return parts.select("place", F.xxhash64("w").alias("line"), halves.alias("halves"))
+    halves = F.when(F.size("w") >= NEAR_WORDS, outer_parts(F.col("w"), 2))
+    return parts.select("place", F.xxhash64("w").alias("line"), halves.alias("parts"))
 
 
 def neighbourhood(w: Column) -> Column:
@@ -76,9 +90,7 @@ def near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
     ``distinct`` has one row for each different line with its earliest ``place``.
     """
-    halves = distinct.filter("halves is not null").select("line", "place", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("half")
-    maybe = halves.join(shared, "half", "left_semi").select("line", "place").distinct()
+    maybe = distinct.join(sharing_lines(distinct), "line", "left_semi").select("line", "place")
     by_doc = maybe.groupBy(F.col("place.doc_id").alias("of_doc")).agg(F.collect_list(F.struct("line", "place")).alias("found"))
     texts = keep(
         docs.select("doc_id", "text")
@@ -86,7 +98,9 @@ def near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         .select(lines(F.col("text")).alias("all"), F.explode("found").alias("x"))
         .select("x.line", "x.place", words(F.get("all", F.col("x.place.line_no"))).alias("w"))
     )
-    keys = texts.select("line", "place", F.explode(neighbourhood(F.col("w"))).alias("k")).select("line", "place", "k.*")
+    narrowed = sharing_lines(texts.select("line", outer_parts(F.col("w"), 8).alias("parts")))
+    near_texts = texts.join(narrowed, "line", "left_semi")
+    keys = near_texts.select("line", "place", F.explode(neighbourhood(F.col("w"))).alias("k")).select("line", "place", "k.*")
     whole = F.col("kind") == 0
     earliest = (
         keys.groupBy("key")
@@ -106,7 +120,7 @@ def near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``removed``, the numbers (from 0) of its lines that have an earlier copy."""
     table = keep(line_table(docs))
-    earliest = table.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("n"), F.first("halves").alias("halves"))
+    earliest = table.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("n"), F.first("parts").alias("parts"))
     distinct = keep(earliest)
     near = near_copies(docs, distinct)
     copied = distinct.join(near.withColumn("near", F.lit(True)), "line", "left").filter("near or n > 1").select("line", F.col("place").alias("first"), "near")
@@ -126,7 +140,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     removed = repeated_lines(docs)
     kept = F.filter(lines(F.col("text")), lambda line, i: ~F.array_contains("removed", i))
     cut = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(removed, F.col("doc_id") == F.col("of_doc"), "left")
+    # Both sides grow with the corpus: never broadcast, however small one may be today.
+    joined = docs.join(removed.hint("merge"), F.col("doc_id") == F.col("of_doc"), "left")
     counted = joined.withColumn("n_removed", F.coalesce(F.size("removed"), F.lit(0)).cast("long"))
     return counted.withColumn("text", cut).drop("of_doc", "removed")
 
