@@ -8,6 +8,7 @@ later step reads it, ``release`` removes what results still read, once they are
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,16 @@ def drop(*tables: DataFrame) -> None:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so once the driver's garbage collector finds their plans unused, which may
+    otherwise be long after the disks are full.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def release() -> None:
     """Delete every table still kept by this process; results reading them end with this."""
     drop(*[table for table, _ in _kept.values()])
