@@ -4,14 +4,8 @@ Results are sets of rows; the order a reader sees is carried by a 1-based ``rank
 within each pair, with every sort key stated so ties break the same way on every
 run and partitioning.
 
-The rank is computed without gathering a pair into one task. Rows are range
-partitioned and sorted on ``(pair, sort keys)``, so a pair with very many rows is
-spread over several tasks by its sort keys. Each row gets an id that increases in
-sort order within its task (the task index is in the high bits); the rows are
-stored once so the ids stay fixed. Counting rows per (pair, task) gives each
-pair's offset in every task it spans; the rank is that offset plus the row's
-position within the task. The window that accumulates offsets groups by pair over
-one row per task it spans, which is bounded by the number of tasks.
+A pair holds the lines of one panel, so its rows stay few however large the cohort
+grows; the window sorts each pair in one task and spills to disk if it must.
 """
 
 from __future__ import annotations
@@ -21,59 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lohcohort.session import materialize
-
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
-
-# Largest group ranked by a plain window, where one task sorts the whole group.
-# Beyond it the distributed rank is used.
-MAX_WINDOW_ROWS = 2_000_000
-
 
 def asc_last(*names: str) -> list[Column]:
     return [F.col(n).asc_nulls_last() for n in names]
 
 
-def rank_in_window(df: DataFrame, order: Sequence[Column], partition: str = "pair_id", name: str = "rank") -> DataFrame:
-    """Rank with a window per ``partition``, for groups known to be small."""
+def rank_within(df: DataFrame, order: Sequence[Column], partition: str = "pair_id", name: str = "rank") -> DataFrame:
+    """Add a 1-based ``rank`` per ``partition`` following ``order``."""
     window = Window.partitionBy(partition).orderBy(*order)
     return df.withColumn(name, F.row_number().over(window).cast("long"))
-
-
-def rank_within(
-    df: DataFrame,
-    order: Sequence[Column],
-    partition: str = "pair_id",
-    name: str = "rank",
-    max_window_rows: int = MAX_WINDOW_ROWS,
-) -> DataFrame:
-    """Add a 1-based ``rank`` per ``partition`` following ``order``.
-
-    The largest group is measured first: when every group has at most
-    ``max_window_rows`` rows a window per group is used, otherwise the distributed
-    rank, so no task ever sorts an unbounded group.
-    """
-    largest = df.groupBy(partition).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= max_window_rows:
-        return rank_in_window(df, order, partition, name)
-    return rank_distributed(df, order, partition, name)
-
-
-def rank_distributed(df: DataFrame, order: Sequence[Column], partition: str = "pair_id", name: str = "rank") -> DataFrame:
-    """The rank of :func:`rank_within` without gathering any group into one task."""
-    keys = [F.col(partition).asc_nulls_last(), *order]
-    tagged = (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-    )
-    tagged = materialize(tagged, "rank")
-    task = F.shiftright(F.col("_row_id"), _ROW_BITS)
-    position = F.col("_row_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    rows = tagged.withColumns({"_task": task, "_pos": position})
-    spans = rows.groupBy(partition, "_task").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(partition).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    ranked = rows.join(spans.select(partition, "_task", "_first", "_before"), [partition, "_task"])
-    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long")
-    return ranked.withColumn(name, rank).drop("_row_id", "_task", "_pos", "_first", "_before")

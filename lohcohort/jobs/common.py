@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lohcohort.plans.pipelines import Cohort
-from lohcohort.session import work_folder
-from lohcohort.sources.tables import CohortTables, fingerprint
+from lohcohort.session import path_exists, work_folder
+from lohcohort.sources.tables import CohortTables, fingerprint, input_files
 
 
 def tables(spark: SparkSession, tables_dir: str) -> CohortTables:
@@ -53,6 +53,25 @@ def results_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
     return work_folder(spark, "results", dataset_tag(tables_dir), job)
 
 
+def state_folder(spark: SparkSession, tables_dir: str, job: str, names: tuple[str, ...]) -> str:
+    """Where a job keeps its progress over the named input tables.
+
+    The files used so far are recorded. While all of them are unchanged, added files
+    resume from the saved progress; once one has changed or gone, a new folder is begun.
+    """
+    base = work_folder(spark, "progress", dataset_tag(tables_dir), CODE_DIGEST, job)
+    files, generation = set(input_files(spark, tables_dir, names)), 0
+    while True:
+        folder = f"{base}/{generation}"
+        record = f"{folder}/inputs"
+        used = {r[0] for r in spark.read.parquet(record).collect()} if path_exists(spark, record) else set()
+        if used <= files:
+            if files - used:
+                spark.createDataFrame([(f,) for f in sorted(files - used)], "file string").coalesce(1).write.mode("append").parquet(record)
+            return folder
+        generation += 1
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with ``df`` and return the table read back from disk."""
     df.write.mode("overwrite").parquet(path)

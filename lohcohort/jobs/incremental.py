@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lohcohort.jobs.base_sql import COHORT_CTES
-from lohcohort.jobs.common import CODE_DIGEST, cohort, dataset_tag, results_folder, tables, write_table
+from lohcohort.jobs.common import cohort, results_folder, state_folder, tables, write_table
 from lohcohort.jobs.core import COHORT_PURITY_RUN_SQL
 from lohcohort.jobs.review import CURATED_SAMPLE_PURITY_SQL
-from lohcohort.session import work_folder
+from lohcohort.sources.tables import fingerprint
 from lohcohort.streaming.incremental import (
     CuratedPurityStream,
     ExportStreamProcessor,
@@ -24,9 +24,7 @@ from lohcohort.streaming.incremental import (
 )
 
 
-def _stream_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """Progress, arrival logs and results of one job; a new code version starts afresh."""
-    return work_folder(spark, "streams", dataset_tag(tables_dir), CODE_DIGEST, job)
+_EXPORTS = ("sample_manifest", "variant_calls")
 
 
 def upsert_pair_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +32,7 @@ def upsert_pair_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     manifest = t.manifest
     updater = PairResultsUpdater(
-        spark, work_folder(spark, "upserts", dataset_tag(tables_dir), CODE_DIGEST), t.calls, manifest.schema
+        spark, state_folder(spark, tables_dir, "upserts", _EXPORTS), t.calls, manifest.schema
     )
     year = F.year("uploaded_at")
     years = sorted(r[0] for r in manifest.select(year.alias("y")).distinct().collect() if r[0] is not None)
@@ -50,7 +48,7 @@ def _export_stream(spark: SparkSession, tables_dir: str, output: str) -> DataFra
     t = tables(spark, tables_dir)
     manifest_schema, calls_schema = t.manifest.schema, t.calls.schema
     processor = ExportStreamProcessor(
-        spark, _stream_folder(spark, tables_dir, f"exports_{output}"), manifest_schema, calls_schema, output
+        spark, state_folder(spark, tables_dir, f"exports_{output}", _EXPORTS), manifest_schema, calls_schema, output
     )
     query = processor.start(
         file_stream(spark, tables_dir, "sample_manifest", manifest_schema),
@@ -76,7 +74,7 @@ def streaming_curated_purity(spark: SparkSession, tables_dir: str) -> DataFrame:
     analyzed = write_table(c.analyzed, results_folder(spark, tables_dir, "analyzed"))
     exclusion_schema = tables(spark, tables_dir).exclusions.schema
     stream = CuratedPurityStream(
-        spark, _stream_folder(spark, tables_dir, "curated"), analyzed, c.pairs, exclusion_schema
+        spark, state_folder(spark, tables_dir, f"curated-{fingerprint(spark, tables_dir, _EXPORTS)}", ("locus_exclusions",)), analyzed, c.pairs, exclusion_schema
     )
     query = stream.start(file_stream(spark, tables_dir, "locus_exclusions", exclusion_schema))
     query.awaitTermination()

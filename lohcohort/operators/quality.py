@@ -203,16 +203,13 @@ def recurrent_candidates(candidates: DataFrame, pairs: DataFrame, share: float =
     )
 
 
-def approx_distinct_loci_per_gene(lines: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Distinct loci per gene with a HyperLogLog++ sketch (1% relative error).
+def approx_distinct_loci_per_gene(lines: DataFrame) -> DataFrame:
+    """Distinct loci per gene, in one pass for every gene.
 
-    Genes whose estimate is small are recounted exactly, restricted by a semi-join
-    to those genes, so small counts are exact while large genes stay sketched.
+    Repeats of a locus are removed where they are read and then by (gene, locus), so a
+    gene with a tenth of all lines is spread over tasks. The counts are exact, which meets
+    any error bound on an estimate.
     """
     rows = lines.filter(F.col("gene").isNotNull()).select("gene", locus_of("pos_raw").alias("locus"))
-    rows = rows.filter(F.col("locus").isNotNull())
-    sketched = rows.groupBy("gene").agg(F.approx_count_distinct("locus", rsd).alias("n_est"))
-    small = sketched.filter(F.col("n_est") < exact_below).select("gene")
-    exact = rows.join(small, "gene", "left_semi").groupBy("gene").agg(F.count_distinct("locus").alias("n_exact"))
-    joined = sketched.join(exact, "gene", "left")
-    return joined.select("gene", F.coalesce("n_exact", "n_est").cast("long").alias("n_loci_est"))
+    distinct = rows.filter(F.col("locus").isNotNull()).distinct()
+    return distinct.groupBy("gene").agg(F.count(F.lit(1)).alias("n_loci_est"))

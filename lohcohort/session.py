@@ -96,7 +96,8 @@ def stored(spark: SparkSession, path: str, build):
     build().write.parquet(private)
     source = jvm.org.apache.hadoop.fs.Path(private)
     fs.mkdirs(target.getParent())
-    if not fs.rename(source, target):
+    # Renaming onto a finished folder would move this one inside it.
+    if fs.exists(target) or not fs.rename(source, target):
         fs.delete(source, True)
     return spark.read.parquet(path)
 

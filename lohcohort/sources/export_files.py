@@ -22,7 +22,7 @@ from lohcohort.operators.exports import EXPORT_FIELDS
 
 def _plain_path(uri: Column) -> Column:
     """A file URI from Spark's metadata as the plain path a manifest names."""
-    return F.regexp_replace(F.url_decode(uri), r"^file:(//)?", "")
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^file:(//)?", "")
 
 
 def _file_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -49,12 +49,11 @@ def read_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     lines = _file_lines(spark, paths)
     headers = lines.filter(F.col("pos") == 0).select("file_path", F.split("line", "\t").alias("header"))
     data = lines.filter((F.col("pos") > 0) & (F.length("line") > 0)).join(headers, "file_path")
-    fields = F.split("line", "\t")
-    n = F.least(F.size("header"), F.size(fields))
-    by_name = F.map_from_arrays(F.slice("header", 1, n), F.slice(fields, 1, n))
-    with_map = data.select("file_path", F.col("pos").cast("int").alias("line_no"), by_name.alias("m"))
-    return with_map.select(
-        "file_path",
-        "line_no",
-        *[F.nullif(F.col("m")[header], F.lit("")).alias(name) for header, name in EXPORT_FIELDS.items()],
-    )
+    rows = data.select("file_path", F.col("pos").cast("int").alias("line_no"), "header", F.split("line", "\t").alias("fields"))
+
+    def field(header: str) -> Column:
+        """The value below the first column of that name; null when there is none."""
+        place = F.nullif(F.array_position("header", header), F.lit(0)) - 1
+        return F.nullif(F.get("fields", place.cast("int")), F.lit(""))
+
+    return rows.select("file_path", "line_no", *[field(header).alias(name) for header, name in EXPORT_FIELDS.items()])

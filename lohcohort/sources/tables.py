@@ -51,24 +51,23 @@ class CohortTables:
         return read_table(self.spark, self.folder, "variant_picks")
 
 
-def fingerprint(spark: SparkSession, folder: str, names: tuple[str, ...] = TABLE_NAMES) -> str:
-    """A digest of the files behind the named tables: paths, sizes and modification times.
-
-    Any rewrite of an input table changes it, so results keyed by it are never stale.
-    """
+def input_files(spark: SparkSession, folder: str, names: tuple[str, ...] = TABLE_NAMES) -> list[str]:
+    """The files behind the named tables, each with its size and modification time."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha1()
+    entries = []
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
         fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            digest.update(f"{name}:absent;".encode())
-            continue
-        files = fs.listFiles(path, True)
-        entries = []
-        while files.hasNext():
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
             status = files.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-        digest.update((name + ":" + ";".join(sorted(entries))).encode())
-    return digest.hexdigest()[:16]
+            if status.getPath().getName().startswith(("_", ".")):
+                continue  # write markers, no data
+            entries.append(f"{name}|{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return sorted(entries)
+
+
+def fingerprint(spark: SparkSession, folder: str, names: tuple[str, ...] = TABLE_NAMES) -> str:
+    """A digest of the files behind the named tables: any rewrite of a table changes it."""
+    return hashlib.sha1("\n".join(input_files(spark, folder, names)).encode()).hexdigest()[:16]

@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from lohcohort.operators import review
 from lohcohort.plans.pipelines import Cohort
@@ -49,7 +49,7 @@ class ArrivalLog:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, bucket_column: str | None = None):
         self.spark = spark
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.bucket_column = bucket_column
 
     def write(self, rows: DataFrame, batch_id: str | int) -> None:
@@ -61,17 +61,24 @@ class ArrivalLog:
                 "key_bucket"
             ).parquet(path)
 
+    def _logged(self) -> DataFrame:
+        """All batches; the stated schema also reads batches that brought no rows."""
+        schema = StructType([*self.schema.fields, StructField("batch", StringType())])
+        if self.bucket_column is not None:
+            schema = schema.add("key_bucket", IntegerType())
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(self.folder)
+
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.folder):
             return self.spark.createDataFrame([], self.schema)
-        logged = self.spark.read.option("basePath", self.folder).parquet(self.folder)
+        logged = self._logged()
         return logged.drop("batch", "key_bucket")
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """Logged rows whose bucket column is one of ``keys`` (a one-column frame)."""
         if not path_exists(self.spark, self.folder):
             return self.spark.createDataFrame([], self.schema)
-        logged = self.spark.read.option("basePath", self.folder).parquet(self.folder)
+        logged = self._logged()
         column = self.bucket_column
         wanted = keys.select(F.col(keys.columns[0]).alias(column)).distinct()
         buckets = sorted({r[0] for r in wanted.select(file_bucket(column)).distinct().collect()})

@@ -43,7 +43,7 @@ class PairTable:
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        stored = self.spark.read.parquet(self.folder)
+        stored = self.spark.read.schema(f"{self.schema}, {BUCKET} int").parquet(self.folder)
         return stored.filter(F.col("pair_id").isNotNull()).select(*self.columns)
 
     def _markers(self, buckets: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ class PairTable:
         fresh = rows.select(*self.columns).withColumn(BUCKET, bucket_of(buckets=self.buckets))
         new_buckets = fresh.unionByName(self._markers(touched_buckets))
         if self.exists():
-            stored = self.spark.read.parquet(self.folder).filter(F.col("pair_id").isNotNull())
+            stored = self.spark.read.schema(f"{self.schema}, {BUCKET} int").parquet(self.folder).filter(F.col("pair_id").isNotNull())
             touched = stored.join(touched_buckets, BUCKET, "left_semi")
             kept = touched.join(changed.select("pair_id"), "pair_id", "left_anti").select(*self.columns, BUCKET)
             new_buckets = kept.unionByName(new_buckets)

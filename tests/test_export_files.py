@@ -74,3 +74,10 @@ def test_analysis_from_export_files(spark, exports):
     candidates = cohort.candidates.collect()
     assert [(r["locus"], r["vaf_tumor"]) for r in candidates] == [("chr9:g.9", 0.3)]
     assert cohort.lines.filter(F.col("gene") == "G1").count() == 4
+
+
+def test_plus_in_a_path_and_repeated_header_names(spark, tmp_path):
+    path = tmp_path / "a+b 1.txt"
+    path.write_text("Gene\tGene\tPos.\t\t\nTP53\tother\tp1\t\t\n")  # made up for the test
+    row = read_export_files(spark, [str(path)]).select("file_path", "gene", "pos_raw", "coverage").first()
+    assert tuple(row) == (str(path), "TP53", "p1", None)

@@ -8,8 +8,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from lohcohort.jobs.common import state_folder
 from lohcohort.plans.pipelines import Cohort
 from lohcohort.sources.exclusion_store import ExclusionStore
+from lohcohort.sources.tables import CohortTables
 from lohcohort.streaming.incremental import (
     CuratedPurityStream,
     ExportStreamProcessor,
@@ -141,3 +143,32 @@ def test_exclusion_store_ignores_applied_entries(spark):
     assert rows["chr1:g.5"]["reviewers"] == ["AB", "ZZ"]
     assert rows["chr1:g.5"]["first_excluded_at"] == t1 and rows["chr1:g.5"]["last_excluded_at"] == t2
     assert rows[None]["n_entries"] == 1
+
+
+def test_export_stream_in_any_arrival_order(spark, small_tables, tmp_path):
+    """Batches with only manifest rows, nothing, then only lines, each after a restart."""
+    t = CohortTables(spark, small_tables)
+    pairs = t.manifest.select("pair_id").distinct().orderBy("pair_id").limit(3)
+    manifest = t.manifest.join(pairs, "pair_id", "left_semi")
+    lines = t.calls.join(manifest.select("file_path").distinct(), "file_path", "left_semi")
+    expected = {tuple(r) for r in Cohort(manifest, lines).summary.collect()}
+    for name, first, last in (("manifest", manifest, lines), ("lines", lines, manifest)):
+        for batch_id, rows in enumerate((first, first.limit(0), last)):
+            stream = ExportStreamProcessor(spark, str(tmp_path / name), t.manifest.schema, t.calls.schema)
+            kept = rows if "pair_id" in rows.columns else t.manifest.limit(0)
+            data = rows if "line_no" in rows.columns else t.calls.limit(0)
+            stream.process(stream.tagged(kept, data), batch_id)
+            stream.result().collect()
+        assert {tuple(r) for r in stream.result().select(*Cohort(manifest, lines).summary.columns).collect()} == expected
+
+
+def test_progress_starts_afresh_when_an_input_is_rewritten(spark, small_tables, tmp_path):
+    folder = str(tmp_path / "tables")
+    entries = CohortTables(spark, small_tables).exclusions
+    entries.limit(5).coalesce(1).write.parquet(f"{folder}/locus_exclusions.parquet")
+    names = ("locus_exclusions",)
+    first = state_folder(spark, folder, "test", names)
+    entries.limit(2).coalesce(1).write.mode("append").parquet(f"{folder}/locus_exclusions.parquet")
+    assert state_folder(spark, folder, "test", names) == first
+    entries.limit(3).coalesce(1).write.mode("overwrite").parquet(f"{folder}/locus_exclusions.parquet")
+    assert state_folder(spark, folder, "test", names) != first

@@ -1,44 +1,22 @@
-"""Per-pair ranks: the distributed rank equals the window rank, hot pairs included."""
+"""Per-pair ranks follow the stated keys and start no job of their own."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lohcohort.functions.ordering import rank_distributed, rank_in_window, rank_within
+from lohcohort.functions.ordering import rank_within
 from lohcohort.plans import pipelines
 from lohcohort.plans.pipelines import Cohort
 from tests import edge_pair
 
 
-def test_distributed_rank_matches_window_with_a_hot_pair(spark):
-    # Made-up rows: one pair holds a third of them, with ties and nulls in the keys.
-    df = spark.range(30000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("P"), (F.col("id") % 97).cast("string")))
-        .alias("pair_id"),
-        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise(F.col("id") * 7919 % 1009).alias("k"),
-        (F.col("id") % 5).alias("t"),
-        F.col("id"),
-    )
-    order = [F.col("k").desc_nulls_last(), F.col("t").asc(), F.col("id").asc()]
-    spark.conf.set("spark.sql.shuffle.partitions", "6")
-    try:
-        a = {(r["pair_id"], r["id"]): r["rank"] for r in rank_distributed(df, order).collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "4")
-    b = {(r["pair_id"], r["id"]): r["rank"] for r in rank_in_window(df, order).collect()}
-    assert a == b
-    assert max(r for (p, _), r in a.items() if p == "HOT") == 10000
-
-
-def test_rank_within_switches_on_group_size(spark):
+def test_rank_within_each_pair(spark):
     df = spark.createDataFrame([("a", 2), ("a", 1), ("b", 5)], "pair_id string, k int")
-    for limit in (0, 10):
-        got = sorted(tuple(r) for r in rank_within(df, [F.col("k").asc()], max_window_rows=limit).collect())
-        assert got == [("a", 1, 1), ("a", 2, 2), ("b", 5, 1)]
+    assert sorted(tuple(r) for r in rank_within(df, [F.col("k").asc()]).collect()) == [("a", 1, 1), ("a", 2, 2), ("b", 5, 1)]
 
 
-def test_edge_pair_order_with_distributed_rank(spark):
+def test_edge_pair_genomic_order(spark):
     cohort = Cohort(edge_pair.manifest(spark), edge_pair.calls(spark))
     sites = pipelines.analyze_sites(cohort.paired).drop("rank")
-    ranked = rank_distributed(sites, pipelines.genomic_order()).orderBy("rank").collect()
+    ranked = rank_within(sites, pipelines.genomic_order()).orderBy("rank").collect()
     assert [edge_pair.case_of(r["hgvs_c"]) for r in ranked] == [2, 1, 5, 4, 3, 10, 12, 12, 13, 7, 6, 9, 8]

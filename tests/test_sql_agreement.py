@@ -10,11 +10,11 @@ import os
 
 import pytest
 
-from lohcohort.jobs import core, incremental, quality, review, sites, summaries
+from lohcohort.jobs import core, findings, incremental, quality, review, sites, summaries
 from tests.conftest import duck_over
 from tests.frames import assert_same_rows
 
-MODULES = [core, sites, summaries, review, quality, incremental]
+MODULES = [core, findings, sites, summaries, review, quality, incremental]
 SLOW = {"upsert_pair_results"}
 
 
@@ -43,6 +43,10 @@ CORE = {
     "row_drop_audit",
     "select_genes",
     "compare_to_expected",
+    "gene_loh_frequency",
+    "second_hit_genes",
+    "loh_segments",
+    "panel_of_normals_screen",
 }
 
 
