@@ -27,7 +27,7 @@ from lohcohort.llm.storage import keep
 END_ID = 1
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 #: Rows ranked by one task; pieces of one length are spread over parts of about this many.
-ROWS_PER_PART = 50_000
+ROWS_PER_PART = 5_000
 
 
 class WordIds:
