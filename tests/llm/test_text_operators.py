@@ -120,6 +120,22 @@ def test_groups_match_brute_force(docs, no_docs, texts):
     assert ngram_join.near_duplicates(no_docs).count() == 0
 
 
+def test_similar_sets_always_share_an_entry():
+    rng = np.random.default_rng(4)
+    for n in (*range(1, 40), 90, 300, 1500):
+        for frequent in (0.0, 0.5, 0.7, 0.9, 1.0):
+            a = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2))
+            common = np.sort(a[: int(frequent * n)])
+            counts = rng.integers(2, 50, len(common))
+            # The farthest sets that still count: some elements gone, then others put in.
+            gone = int(rng.integers(0, n // 4 + 1))
+            rest = rng.permutation(a)[gone:]
+            added = max(0, 4 * len(rest) // 3 - n)
+            b = np.unique(np.concatenate([rest, rng.integers(0, 1 << 63, added).astype(np.uint64)]))
+            assert 4 * len(rest) >= 3 * len(np.union1d(a, b))
+            assert np.intersect1d(ngram_join.entries(a, common, counts), ngram_join.entries(b, common, counts)).size
+
+
 def test_packing_places_every_piece_once(docs, no_docs, texts):
     rows = packing.pack(docs, tokenizer_path("word_bpe_49k.json"), capacity=64).toPandas()
     assert packing.pack(no_docs, tokenizer_path("word_bpe_49k.json")).count() == 0
