@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,7 @@ def _code_digest() -> str:
 
 
 CODE_DIGEST = _code_digest()
+RUN = uuid.uuid4().hex
 
 
 def stage_folder(spark: SparkSession, tables_dir: str) -> str:
@@ -49,8 +51,8 @@ def dataset_tag(tables_dir: str) -> str:
 
 
 def results_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """Where a job writes its tables for one input folder; reruns overwrite it."""
-    return work_folder(spark, "results", dataset_tag(tables_dir), job)
+    """Where this process writes a job's tables for one input folder; other runs have their own."""
+    return work_folder(spark, "results", dataset_tag(tables_dir), RUN, job)
 
 
 def state_folder(spark: SparkSession, tables_dir: str, job: str, names: tuple[str, ...]) -> str:
@@ -70,9 +72,3 @@ def state_folder(spark: SparkSession, tables_dir: str, job: str, names: tuple[st
                 spark.createDataFrame([(f,) for f in sorted(files - used)], "file string").coalesce(1).write.mode("append").parquet(record)
             return folder
         generation += 1
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with ``df`` and return the table read back from disk."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

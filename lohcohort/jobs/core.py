@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lohcohort.jobs.base_sql import COHORT_CTES, chrom_num_sql, clean_sql, locus_sql, pos_num_sql, vaf_sql
-from lohcohort.jobs.common import cohort, results_folder, tables, write_table
+from lohcohort.jobs.common import cohort, results_folder, tables
 from lohcohort.operators import display, exports, variants
 from lohcohort.plans import pipelines
 from lohcohort.plans.run import LINE_COLUMNS, run_cohort
+from lohcohort.session import write_table
 from lohcohort.sources.results import read_results, write_results
 
 PAIRED_OUT = variants.PAIRED_COLUMNS

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lohcohort.jobs.base_sql import COHORT_CTES
-from lohcohort.jobs.common import cohort, results_folder, state_folder, tables, write_table
+from lohcohort.jobs.common import cohort, results_folder, state_folder, tables
 from lohcohort.jobs.core import COHORT_PURITY_RUN_SQL
 from lohcohort.jobs.review import CURATED_SAMPLE_PURITY_SQL
+from lohcohort.session import write_table
 from lohcohort.sources.tables import fingerprint
 from lohcohort.streaming.incremental import (
     CuratedPurityStream,

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lohcohort.jobs.base_sql import COHORT_CTES
-from lohcohort.jobs.common import cohort, results_folder, tables, write_table
+from lohcohort.jobs.common import cohort, results_folder, tables
 from lohcohort.operators import curation, review, verdict_model
-from lohcohort.session import materialize, work_folder
+from lohcohort.session import materialize, work_folder, write_table
 from lohcohort.sources.exclusion_store import ExclusionStore
 from lohcohort.jobs.common import CODE_DIGEST, dataset_tag
 

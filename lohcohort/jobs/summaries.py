@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lohcohort.jobs.base_sql import COHORT_CTES, round2_sql
-from lohcohort.jobs.common import cohort, results_folder, tables, write_table
+from lohcohort.jobs.common import cohort, results_folder, tables
 from lohcohort.operators import cohort as cohort_ops
 from lohcohort.operators import exports, summary
+from lohcohort.session import write_table
 
 
 def _box_sql(source: str, keys: str, value: str, lo: float, hi: float) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from lohcohort.operators import exports, variants
 from lohcohort.plans import pipelines
+from lohcohort.session import write_table
 
 LINE_COLUMNS = ["pair_id", "role", "file_path", "line_no", *exports.KEPT_FIELDS]
 
@@ -30,11 +31,6 @@ class RunOutputs:
         return os.path.join(self.folder, name)
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def run_cohort(manifest: DataFrame, calls: DataFrame, folder: str, rescue: bool = False) -> dict[str, DataFrame]:
     """Run the whole analysis into ``folder``; returns the written tables, read back.
 
@@ -42,19 +38,19 @@ def run_cohort(manifest: DataFrame, calls: DataFrame, folder: str, rescue: bool
     ``summary``.
     """
     out = RunOutputs(folder)
-    quarantine = _write(exports.quarantined_files(manifest), out.path("quarantine"))
-    lines = _write(exports.ingest_variant_exports(manifest, calls).select(*LINE_COLUMNS), out.path("lines"))
+    quarantine = write_table(exports.quarantined_files(manifest), out.path("quarantine"))
+    lines = write_table(exports.ingest_variant_exports(manifest, calls).select(*LINE_COLUMNS), out.path("lines"))
     clean = variants.clean_calls(lines)
     paired_all = variants.paired_join(clean)
-    paired = _write(paired_all.transform(variants.keep_heterozygous), out.path("paired"))
-    candidates = _write(
+    paired = write_table(paired_all.transform(variants.keep_heterozygous), out.path("paired"))
+    candidates = write_table(
         pipelines.somatic_candidates(clean, rescue=rescue, paired_all=paired_all).select(
             *pipelines.CANDIDATE_RANKED_COLUMNS
         ),
         out.path("candidates"),
     )
-    analyzed = _write(pipelines.analyze_sites(paired).select(*pipelines.ANALYZED_COLUMNS), out.path("analyzed"))
-    summary = _write(
+    analyzed = write_table(pipelines.analyze_sites(paired).select(*pipelines.ANALYZED_COLUMNS), out.path("analyzed"))
+    summary = write_table(
         pipelines.cohort_summary(analyzed, candidates, pipelines.pair_ids(manifest)), out.path("summary")
     )
     return {

@@ -76,29 +76,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+_written: set[str] = set()
+
+
+def write_table(df, path: str):
+    """Write ``df`` to ``path`` and return the table read back from disk.
+
+    A table that this process wrote there before is replaced; anything else found there
+    is left alone and raises ``FileExistsError``.
+    """
+    spark = df.sparkSession
+    if path not in _written and path_exists(spark, path):
+        raise FileExistsError(f"{path} was not written by this run; choose another folder")
+    _written.add(path)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stored(spark: SparkSession, path: str, build):
     """The table at ``path``; when it was never completely written, ``build()`` writes it first.
 
     The table is written to a private folder next to ``path`` and then renamed into
     place, so concurrent jobs building the same table never see or clobber each
-    other's files: the first rename wins, and a later writer drops its own copy.
+    other's files: the first rename wins, and a later writer drops its own copy. An
+    unfinished table found at ``path`` stays there, and the private folder is used.
     """
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
+    finished = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
     fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))):
-        return spark.read.parquet(path)
-    if fs.exists(target):
-        # A folder without its success marker: an interrupted direct write. Redo it.
-        build().write.mode("overwrite").parquet(path)
+    if fs.exists(finished):
         return spark.read.parquet(path)
     private = f"{path}.writing-{uuid.uuid4().hex}"
     build().write.parquet(private)
     source = jvm.org.apache.hadoop.fs.Path(private)
     fs.mkdirs(target.getParent())
     # Renaming onto a finished folder would move this one inside it.
-    if fs.exists(target) or not fs.rename(source, target):
-        fs.delete(source, True)
+    if not fs.exists(target) and fs.rename(source, target):
+        return spark.read.parquet(path)
+    if not fs.exists(finished):
+        return spark.read.parquet(private)
+    fs.delete(source, True)
     return spark.read.parquet(path)
 
 

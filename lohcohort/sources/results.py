@@ -1,7 +1,7 @@
 """Storing and reloading the cohort result tables as Parquet under one folder.
 
-Each table is written whole with overwrite, so writing twice leaves one copy, and
-reading returns exactly the stored rows and column types.
+Each table is written whole, so writing twice in one run leaves one copy, and reading
+returns exactly the stored rows and column types. Tables of other runs are never replaced.
 """
 
 from __future__ import annotations
@@ -10,13 +10,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lohcohort.session import write_table
+
 RESULT_TABLES = ("paired", "candidates", "analyzed")
 
 
 def write_results(results: dict[str, DataFrame], folder: str) -> None:
-    """Overwrite ``folder/<name>`` with each table of ``results``."""
+    """Write each table of ``results`` to ``folder/<name>``."""
     for name, df in results.items():
-        df.write.mode("overwrite").parquet(os.path.join(folder, name))
+        write_table(df, os.path.join(folder, name))
 
 
 def read_results(spark: SparkSession, folder: str, names: tuple[str, ...] = RESULT_TABLES) -> dict[str, DataFrame]:
