@@ -2,11 +2,13 @@
 
 Every document is measured on its whole text. Two base rules always reject: fewer than 50
 words, or more than half of the words inside repeated three-word windows. The remaining
-rules are soft, since each also hits good pages (tables, poems, code). A host's failure
-rate decides whether a soft failure is believed: rates are shrunk towards the corpus with
-a beta prior fitted to all hosts, so that a host with three documents is judged mostly by
-the prior and a large one by its own record. A document is rejected when it breaks a soft
-rule that its host breaks habitually; a document that breaks no rule is always kept.
+rules are soft, since each also hits good pages (tables, poems, code). Two things decide
+whether a soft failure is believed, and they add up: how far the document itself breaks
+the rule, and how often its host does. Host rates are shrunk towards the corpus with a
+beta prior fitted to all hosts, so that a host with three documents is judged mostly by
+the prior and a large one by its own record. Extreme documents are so rejected on any
+host, and mild ones only on hosts that break the rule habitually; a document that breaks
+no rule is always kept.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from lohcohort.llm.storage import keep
 MIN_WORDS = 50
 #: Soft rules: each names a failure that is judged by the host's record.
 SOFT_RULES = ("symbols", "line_copies", "word_length")
+SYMBOLS = "#*$%&|<>"
 
 
 def repeated_window_words(w: Column) -> Column:
@@ -70,10 +73,12 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.select(
         "doc_id",
         F.col("source").alias("host"),
-        F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.char_length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
+        # A match runs to the end of its word, so each word counts once.
+        F.regexp_count(text, F.lit(f"[{SYMBOLS}]{{3}}[^{SPACE_CLASS}]*")).cast("long").alias("n_run_words"),
         stats.alias("w"),
         line_stats.alias("l"),
-    ).select("doc_id", "host", "n_symbols", "w.*", "l.*")
+    ).select("doc_id", "host", "n_symbols", "n_run_words", "w.*", "l.*")
 
 
 def rule_failures(measured: DataFrame) -> DataFrame:
@@ -89,6 +94,23 @@ def rule_failures(measured: DataFrame) -> DataFrame:
     )
 
 
+def extremity(rule: str) -> Column:
+    """How far a document that fails a soft rule breaks it: from 0, just so, to 1, beyond what good pages do.
+
+    Tables, code and tags set single symbols between or beside words; runs of three in a
+    fifth of the words, or three quarters of all characters, are extreme. So are three
+    quarters of the lines being copies, and words of 1.5 or of 36 characters on average.
+    """
+    share = lambda count, total: F.coalesce(F.try_divide(count, total), F.lit(0.0))  # texts without words have none
+    length = share("word_chars", "n_words")
+    far = {
+        "symbols": F.greatest(5 * share("n_run_words", "n_words"), 4 * share("n_symbols", "word_chars") - 2),
+        "line_copies": (share("n_dup_lines", "n_lines") - 0.3) / 0.45,
+        "word_length": F.greatest((3 - length) / 1.5, (length - 12) / 24),
+    }
+    return F.least(F.greatest(far[rule], F.lit(0.0)), F.lit(1.0))
+
+
 def host_rates(failures: DataFrame) -> DataFrame:
     """Per host the shrunk failure rate of each soft rule, and the rate expected of any host.
 
@@ -126,13 +148,14 @@ def _prior(rule: str) -> list[Column]:
 def judge(docs: DataFrame, habitual: float = 0.3) -> DataFrame:
     """Measures, ``base_failed`` and ``kept`` of every document (``doc_id``, ``text``, ``source``).
 
-    A soft failure counts when the host's shrunk rate of that rule is at least ``habitual``.
+    A soft failure counts when the host's shrunk rate of that rule, as a share of
+    ``habitual``, and the document's ``extremity`` add up to 1.
     Documents without a source share one host. Repeated rows are judged alike and each kept
     as a row; an empty table gives an empty result; further columns are ignored.
     """
     failures = keep(rule_failures(measure(docs)))
     rates = host_rates(failures).withColumnRenamed("host", "rated_host")
-    believed = [F.col(f"{r}_failed") & (F.col(f"{r}_rate") >= habitual) for r in SOFT_RULES]
+    believed = [F.col(f"{r}_failed") & (F.col(f"{r}_rate") / habitual + extremity(r) >= 1) for r in SOFT_RULES]
     rejected = believed[0] | believed[1] | believed[2]
     return failures.join(rates, F.col("host").eqNullSafe(F.col("rated_host")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

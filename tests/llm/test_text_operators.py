@@ -78,6 +78,15 @@ def test_soft_failures_count_only_at_hosts_that_repeat_them(spark):
     assert [kept[0], kept[190], kept[200], kept[300]] == [False, True, True, True]
 
 
+def test_extreme_failures_count_at_any_host(spark):
+    fine, table = " ".join(f"word{i}" for i in range(60)), " | ".join(f"word{i}" for i in range(60))
+    runs = " ".join(f"word{i}" + "%%%" * (i % 4 == 0) for i in range(60))
+    odd = {0: runs, 1: table, 2: " ".join(f"{i:050}" for i in range(60))}
+    rows = [(i, odd.get(i, fine), f"s{i % 10}", "", "", "", 0) for i in range(400)]
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [kept[i] for i in range(4)] == [False, True, False, True]
+
+
 def test_removed_lines_match_brute_force(docs, no_docs, texts):
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
     seen: list[list[str]] = []
