@@ -170,6 +170,11 @@ def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents that pass the rules, with their columns unchanged."""
-    kept = judge(docs).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """The documents that pass the rules, with their columns unchanged.
+
+    Rows are matched by all that a verdict rests on, so that those without an id, or with
+    one id, are each kept or rejected on their own text.
+    """
+    row = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("source").isNull(), "source", "text")
+    kept = judge(docs.select(row.alias("doc_id"), "text", "source")).filter("kept").select(F.col("doc_id").alias("kept_row"))
+    return docs.join(kept, row == F.col("kept_row"), "left_semi")

@@ -129,6 +129,15 @@ def test_groups_match_brute_force(docs, no_docs, texts):
     assert ngram_join.near_duplicates(no_docs).count() == 0
 
 
+def test_stages_keep_documents_without_an_id_and_one_row_of_an_id(spark):
+    text = lambda k: " ".join(f"{k}word{i}" for i in range(60))
+    rows = [(None, text("a")), (None, text("a")), (None, text("b")), (None, "short"), (1, text("c")), (1, text("c")), (None, text("c") + " end")]
+    table = spark.createDataFrame([(i, t, None, "", "", "", 0) for i, t in rows], DOCS)
+    got = lambda kept: sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect())
+    assert got(quality_rules.keep_good(spark, table, "")) == sorted((i or 0, t) for i, t in rows if t != "short")
+    assert got(ngram_join.keep_first(spark, table, "")) == sorted([(0, text("a")), (0, text("b")), (0, "short"), (1, text("c"))])
+
+
 def test_similar_sets_always_share_an_entry():
     rng = np.random.default_rng(4)
     for n in (*range(1, 40), 90, 300, 1500):
