@@ -1,13 +1,15 @@
 """Main text of web pages, from the container that the pages of a host agree on.
 
-Each page scores its containers by the text they hold outside menus, notices, adverts and
-the like, and votes for one, named by its path of tags and classes without digits. Spark
+Each page finds the container that holds its whole article outside menus, notices, adverts
+and the like, and votes for it, named by its path of tags and classes without digits. Spark
 adds up the votes by host. Pages are then read again with their host's winning path, which
-corrects single pages whose own score misled them; a page without that path uses its own.
+leaves out what only single pages have around their article; a page where that path does
+not hold nearly all of the article uses its own.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -37,8 +39,11 @@ CONTAINERS = frozenset("article body div main section table".split())
 #: A starting element on the left ends an open one on the right, up to its container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 KEEPS_OPEN = CONTAINERS | {"ul", "ol", "dl", "td", "th", "blockquote"}
-#: The chosen container is the innermost that holds this share of a page's text.
+ARTICLES = ("article", "main")
+#: Articles with this share of a page's text are all of its main text.
 SHARE = 0.8
+#: A host's path counts on pages where it holds this share of the article.
+NEARLY_ALL = 0.95
 
 
 def _words(value: str | None) -> list[str]:
@@ -110,22 +115,26 @@ class Page(HTMLParser):
 
 
 def best_path(page: Page) -> tuple[str, ...]:
-    """The innermost container path that holds most of the page's text; empty without text."""
-    held: Counter[tuple[str, ...]] = Counter()
+    """The container path that holds the page's whole article; empty without text or container.
+
+    That is the outermost article or main element, or what holds all of several, if most of
+    the page's text is in them, and else the container of all text.
+    """
+    total = sum(len(text) for _, text in page.blocks)
+    found: Counter[tuple[str, ...]] = Counter()
     for path, text in page.blocks:
-        for depth in range(1, len(path) + 1):
-            held[path[:depth]] += len(text)
-    enough = SHARE * sum(len(text) for _, text in page.blocks)
-    return max((path for path, n in held.items() if n >= enough), key=lambda path: (len(path), held[path], path), default=())
+        depth = next((i for i, name in enumerate(path, 1) if name.split(".")[0] in ARTICLES), None)
+        if depth:
+            found[path[:depth]] += len(text)
+    paths = list(found) if found and found.total() >= SHARE * total else [path for path, _ in page.blocks]
+    return tuple(os.path.commonprefix(paths))
 
 
 def main_text(page: Page, host_path: str | None) -> str:
-    """The blocks below the host's path, or the page's own best one where that holds nothing."""
-    for path in (tuple((host_path or "").split(" ")), best_path(page)):
-        found = [text for own, text in page.blocks if own[: len(path)] == path]
-        if found:
-            return "\n\n".join(found)
-    return ""
+    """The blocks below the host's path, or below the page's own where that misses some of the article."""
+    below = lambda path: [text for own, text in page.blocks if own[: len(path)] == path]
+    own, of_host = below(best_path(page)), below(tuple((host_path or "").split(" ")))
+    return "\n\n".join(of_host if sum(map(len, of_host)) >= NEARLY_ALL * sum(map(len, own)) else own)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:

@@ -205,6 +205,15 @@ def test_main_text_follows_the_host(spark):
     assert got[3] == "T&3\n\nSome long text here\n\nMore" and got[9] == "" and got[10] == "only"
 
 
+def test_main_text_is_whole():
+    read = lambda html, path=None: html_text.main_text(html_text.Page(html), path)
+    body = "<p>" + "long text " * 30
+    nested = f"<body><nav>Menu</nav><article><h1>Head</h1><p>Lead</p><div class=text>{body}</div><p>End</p></article></body>"
+    for path in (None, "body article", "body div"):
+        assert read(nested, path).split("\n\n") == ["Head", "Lead", ("long text " * 30).strip(), "End"]
+    assert read("<body><article><p>One</p></article><div class=x><p>" + "other " * 50, "body article").startswith("One\n\nother")
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = np.floor(rng.normal(0, 5, (700, 8)))
