@@ -5,6 +5,10 @@ and the like, and votes for it, named by its path of tags and classes without di
 adds up the votes by host. Pages are then read again with their host's winning path, which
 leaves out what only single pages have around their article; a page where that path does
 not hold nearly all of the article uses its own.
+
+Menus and the like are known by their tag, role or class. Such a mark can also stand on a
+wrapper around the whole page ("has-sidebar"), so marks are judged once the page is read:
+one that hides the page's article is ignored.
 """
 
 from __future__ import annotations
@@ -23,7 +27,10 @@ from lohcohort.llm.storage import keep
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
-SKIPPED_TAGS = frozenset("head script style template noscript nav footer aside form button select textarea iframe object svg math dialog menu".split())
+SKIPPED_TAGS = frozenset("head script style template noscript button select textarea iframe object svg math dialog menu".split())
+#: Elements that hold none unless the page's article is inside; a header also may be that of an article.
+MARKED_TAGS = frozenset("nav footer aside header".split())
+ARTICLES = ("article", "main")
 SKIPPED_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert form menu".split())
 #: Words in a class or id that mark menus, notices, adverts and reader comments.
 SKIPPED_NAMES = frozenset(
@@ -39,12 +46,14 @@ CONTAINERS = frozenset("article body div main section table".split())
 #: A starting element on the left ends an open one on the right, up to its container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 KEEPS_OPEN = CONTAINERS | {"ul", "ol", "dl", "td", "th", "blockquote"}
-ARTICLES = ("article", "main")
-#: Articles with this share of a page's text are all of its main text.
+#: Articles with this share of a page's text are all of its main text; so is a marked container with it.
 SHARE = 0.8
 #: A host's path counts on pages where it holds this share of the article.
 NEARLY_ALL = 0.95
 
+#: The open elements around a text that are marked or articles: number, tag, whether marked.
+Around = tuple[tuple[int, str, bool], ...]
+
 
 def _words(value: str | None) -> list[str]:
     return re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value or "").lower())
@@ -55,28 +64,60 @@ class Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str | None, bool]] = []  # tag, name as a container, skipped
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self.text: list[str] = []
+        self.open: list[tuple[str, str | None, bool, Around]] = []  # tag, name as a container, skipped, around
+        self.read: list[tuple[tuple[str, ...], list[tuple[Around, str]]]] = []
+        self.text: list[tuple[Around, str]] = []
+        self.elements = 0
         self.feed(html)
         self.close()
         self._end_block()
+        held: Counter[Around] = Counter()
+        for _, parts in self.read:
+            for around, text in parts:
+                held[around] += len(text.strip())
+        ignored = self._ignored_marks(held)
+        shown = {around for around in held if all(number in ignored for number, _, marked in around if marked)}
+        texts = ((path, " ".join("".join([text for around, text in parts if around in shown]).split())) for path, parts in self.read)
+        self.blocks = [(path, text) for path, text in texts if text]
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.blocks.append((tuple(name for _, name, _ in self.open if name), text))
+        if self.text:
+            self.read.append((tuple(name for _, name, _, _ in self.open if name), self.text))
         self.text = []
 
-    def _skips(self, tag: str, attributes: dict[str, str | None]) -> bool:
-        if tag in ("html", "body", "main", "article"):
+    @staticmethod
+    def _ignored_marks(held: Counter[Around]) -> set[int]:
+        """Marked elements that hide the page's article: a main element, or more text than is unmarked."""
+        unmarked = {around: n for around, n in held.items() if n and not any(marked for _, _, marked in around)}
+        plain = sum(unmarked.values())
+        inside = lambda around, tags: max((i for i, (_, tag, _) in enumerate(around) if tag in tags), default=-1)
+        marks = lambda around: {number for number, _, marked in around if marked}
+        hidden = [(n, around[: inside(around, ARTICLES) + 1]) for around, n in held.items() if n and marks(around[: inside(around, ARTICLES) + 1])]
+        if hidden:
+            n, around = max(hidden)
+            if n > plain or inside(around, ("main",)) >= 0:
+                return marks(around)
+        # Without a hidden article, a mark within the article (or page) that leaves next to nothing of it.
+        scope = next((tag for tag in ARTICLES if any(inside(around, (tag,)) >= 0 for around in unmarked)), None)
+        within = [
+            (n, around) for around, n in held.items()
+            if marks(around) and not any(tag in MARKED_TAGS for _, tag, _ in around) and (scope is None or inside(around, (scope,)) >= 0)
+        ]
+        n, around = max(within, default=(0, ()))
+        return marks(around) if n and n >= SHARE * (n + plain) else set()
+
+    def _marked(self, tag: str, attributes: dict[str, str | None]) -> bool:
+        if tag in ("html", "body", *ARTICLES):
             return False
-        inside = any(open_tag in ("article", "main") for open_tag, _, _ in self.open)
+        if tag in MARKED_TAGS and not (tag == "header" and any(open_tag in ARTICLES for open_tag, *_ in self.open)):
+            return True
+        if not attributes:
+            return tag == "form"
         names = SKIPPED_NAMES.intersection(_words(attributes.get("class")) + _words(attributes.get("id")))
-        return tag in SKIPPED_TAGS or tag == "header" and not inside or bool(names) or attributes.get("role") in SKIPPED_ROLES or "hidden" in attributes
+        return tag == "form" or bool(names) or attributes.get("role") in SKIPPED_ROLES
 
     def _close(self, depth: int) -> None:
-        if any(tag in BLOCKS for tag, _, _ in self.open[depth:]):
+        if any(x[0] in BLOCKS for x in self.open[depth:]):
             self._end_block()
         del self.open[depth:]
 
@@ -84,7 +125,7 @@ class Page(HTMLParser):
         if tag in BLOCKS:
             self._end_block()
         elif tag in ("br", "td", "th"):
-            self.text.append(" ")
+            self.handle_data(" ")
         ended = {"p"} if tag in BLOCKS else ENDS.get(tag, set())
         ended = ended | ENDS.get(tag, set())
         for depth in range(len(self.open) - 1, -1, -1):
@@ -96,9 +137,16 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         attributes = dict(attrs)
-        skipped = bool(self.open) and self.open[-1][2] or self._skips(tag, attributes)
-        classes = sorted(set(re.sub(r"\d+", "", attributes.get("class") or "").split()))
-        self.open.append((tag, ".".join([tag, *classes]) if tag in CONTAINERS else None, skipped))
+        _, _, skipped, around = self.open[-1] if self.open else ("", None, False, ())
+        skipped = skipped or tag in SKIPPED_TAGS or "hidden" in attributes and tag not in ("html", "body", *ARTICLES)
+        marked = self._marked(tag, attributes)
+        if marked or tag in ARTICLES:
+            self.elements += 1
+            around = (*around, (self.elements, tag, marked))
+        name = None
+        if tag in CONTAINERS:
+            name = ".".join([tag, *sorted(set(re.sub(r"\d+", "", attributes.get("class") or "").split()))])
+        self.open.append((tag, name, skipped, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -111,7 +159,7 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
-            self.text.append(data)
+            self.text.append((self.open[-1][3] if self.open else (), data))
 
 
 def best_path(page: Page) -> tuple[str, ...]:

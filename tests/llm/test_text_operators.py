@@ -214,6 +214,16 @@ def test_main_text_is_whole():
     assert read("<body><article><p>One</p></article><div class=x><p>" + "other " * 50, "body article").startswith("One\n\nother")
 
 
+def test_marks_on_wrappers_do_not_hide_the_article():
+    read = lambda html: html_text.main_text(html_text.Page(html), None)
+    article, comments = "<article><h1>Head</h1><p>Text of it</p></article>", "<div class=comments><article>Me too</article></div>"
+    for wrapper in ("div class='page has-sidebar'", "div id='content-widget'", "form"):
+        end = wrapper.split()[0]
+        assert read(f"<body><nav>Menu</nav><{wrapper}>{article}{comments}<div class=ad>Buy</div></{end}></body>") == "Head\n\nText of it"
+        assert read(f"<body><nav>Menu</nav><{wrapper}><p>Text <span class=share>Post</span> alone</p></{end}></body>") == "Text alone"
+    assert read(f"<body>{article}<div class=comments>{'So true. ' * 99}</div></body>") == "Head\n\nText of it"
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = np.floor(rng.normal(0, 5, (700, 8)))
