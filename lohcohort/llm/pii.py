@@ -1,7 +1,7 @@
 """Personal data in texts: found by anchors, bounded and validated by local parsers.
 
 One Aho-Corasick pass over a text finds at-signs, plus signs, digits, the ``://`` of a
-scheme and cue words of identifiers. At each anchor a parser for its kind looks at the
+scheme and cue words of identifiers, in any case. At each anchor a parser for its kind looks at the
 characters around it, settles where the item begins and ends, and checks it (parts of an
 IP address, Luhn digits of a card, the remainder of an IBAN). Most text has no anchor and
 is passed over once.
@@ -34,10 +34,10 @@ _LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[^\s/?#]+")
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,20}\Z")
 _IBAN = re.compile(r"\W{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
-_ASSIGNED = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}(["'])([^"'\s]{16,})\1""")
+_ASSIGNED = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}(?:(["'])(?P<quoted>[^"'\s]{16,})\1|(?![A-Za-z_][A-Za-z0-9_.]*(?:\(|://))(?P<bare>[^"'\s:=>][^"'\s]{14,}[^"'\s.,;:!?)\]}]))""")
 
 #: Cue words of identifiers, by the parser they call.
-CUES = {"IBAN": "iban", "AKIA": "access key", "token": "assigned", "secret": "assigned", "password": "assigned", "api_key": "assigned"}
+CUES = {"iban": "iban", "akia": "access key", "token": "assigned", "secret": "assigned", "password": "assigned", "api_key": "assigned"}
 
 
 @lru_cache(maxsize=1)
@@ -50,6 +50,25 @@ def anchors() -> ahocorasick.Automaton:
     return automaton
 
 
+def lowered(text: str) -> str:
+    """The text in lower case with every character in its place."""
+    return text.replace("\u0130", "i").lower()  # the one letter whose lower case is two characters
+
+
+def assigned_value(text: str, at: int) -> tuple[int, int] | None:
+    """Where the secret assigned at ``at`` begins and ends.
+
+    A value without quotes may also be a word of prose or a name, call or address in code:
+    calls and addresses never count, nor what has nothing but small letters after the first.
+    """
+    m = _ASSIGNED.match(text, at)
+    if m and m["bare"]:
+        letters = re.sub(r"[-_./{}$]", "", m["bare"])
+        if letters.isalpha() and letters[1:].islower():
+            return None
+    return m and m.span("bare" if m["bare"] else "quoted")
+
+
 def luhn(digits: str) -> bool:
     doubled = (int(d) * 2 if i % 2 else int(d) for i, d in enumerate(reversed(digits)))
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
@@ -72,7 +91,7 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
         found.append((start, end, kind))
         over[kind] = end
 
-    for last, (parser, size) in anchors().iter(text):
+    for last, (parser, size) in anchors().iter(lowered(text)):
         at = last + 1 - size
         if parser == "digit":
             if at >= over["ip"] and at >= over["digits"]:
@@ -109,8 +128,8 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
             if parser == "access key":
                 if (at == 0 or not text[at - 1].isalnum()) and (m := _ACCESS_KEY.match(text, at)):
                     add(at, m.end(), "secret")
-            elif m := _ASSIGNED.match(text, last + 1):
-                add(m.start(2), m.end(2), "secret")
+            elif value := assigned_value(text, last + 1):
+                add(*value, "secret")
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 

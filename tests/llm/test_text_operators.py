@@ -198,6 +198,14 @@ def test_personal_data_is_bounded_and_validated(docs, no_docs):
     assert pii.scan(docs).count() == docs.count() and pii.scan(no_docs).count() == 0
 
 
+def test_assigned_secrets_are_found_in_any_case_and_without_quotes():
+    value = "q7Rt2LmX9vBz4KpW8s"  # made up for the test, as are all assignments here
+    for before, after in (('TOKEN = "', '"'), ("API_KEY=", "\n"), ("\u0130 Password: ", ". Then"), ("secret='", "'"), ("{Token: ", "}")):
+        assert pii.redact(before + value + after) == f"{before}<secret>{after}"
+    for text in ("The secret: internationalization.", "token = read_token_of(user1, user2)", "Token: https://example.org/page/1", "token == other_token_12345"):
+        assert pii.redact(text) == text
+
+
 def test_main_text_follows_the_host(spark):
     page = "<body><nav>Menu</nav><div class='post c{0}'><h1>T&amp;{0}</h1><p>Some  long <b>text</b> here<p>More</div><div class=comments><p>No</div></body>"
     rows = [(i, "http://h.example.org/x", page.format(i)) for i in range(5)] + [(9, None, None), (10, "", "<p>only")]
