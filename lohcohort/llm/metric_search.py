@@ -24,6 +24,8 @@ from lohcohort.llm.storage import keep
 PAGE, FANOUT = 64, 8
 #: Vectors in a tree at most, and queries in a block, on average.
 TREE, BLOCK = 4096, 1024
+#: Query blocks that one task searches in its tree.
+BLOCKS_A_TASK = 16
 #: Rows that pivots are chosen from; they also give each query its first lower bound.
 SAMPLE = 2048
 PIVOTS = 64
@@ -140,8 +142,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     stored = placed.join(first, "region").select(tree.cast("long").alias("tree"), "vec_id", "vector")
     n_trees = trees.agg(F.sum("parts")).first()[0]
 
-    blocks = n // (20 * BLOCK) + 1
-    queries = rows.filter(is_query).select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), "vec_id", "vector")
+    asking = rows.filter(is_query)
+    blocks = asking.count() // BLOCK + 1
+    queries = asking.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), "vec_id", "vector")
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         own = _matrix(frame["vector"])
@@ -152,7 +155,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
         return pd.DataFrame({"block": [frame["block"].iloc[0]], "ids": [ids.tobytes()], "queries": [own.astype(np.float32).tobytes()], "floor": [floor.tobytes()]})
 
     packed = queries.groupBy("block").applyInPandas(pack, "block long, ids binary, queries binary, floor binary")
-    spread = packed.withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_trees - 1).cast("long"))))
+    up_to = lambda last: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long")))
+    spread = packed.withColumn("range", F.floor(F.col("block") / BLOCKS_A_TASK)).withColumn("tree", up_to(n_trees - 1))
+    # Each range of blocks meets a copy of the tree, so that no task holds more queries in a larger table.
+    stored = stored.withColumn("range", up_to((blocks - 1) // BLOCKS_A_TASK))
 
     def answer(key: tuple, stored_rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         parts = []
@@ -165,7 +171,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
                 parts.append(pd.DataFrame({"query_id": query_ids[who], "vec_id": found, "score": scores.astype(np.int64)}))
         return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
-    candidates = stored.groupBy("tree").cogroup(spread.groupBy("tree")).applyInPandas(answer, "query_id long, vec_id long, score long")
+    candidates = stored.groupBy("tree", "range").cogroup(spread.groupBy("tree", "range")).applyInPandas(answer, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return candidates.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

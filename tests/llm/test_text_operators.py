@@ -246,6 +246,24 @@ def test_search_equals_brute_force(spark):
     assert metric_search.top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_search_task_holds_few_queries(spark, monkeypatch):
+    build, search, calls = metric_search.build, metric_search.search, []
+
+    def counted_build(*args):
+        calls.clear()
+        return build(*args)
+
+    def counted_search(*args):
+        calls.append(1)
+        assert len(calls) <= 2
+        return search(*args)
+
+    for name, value in {"build": counted_build, "search": counted_search, "BLOCK": 4, "BLOCKS_A_TASK": 2}.items():
+        monkeypatch.setattr(metric_search, name, value, raising=False)
+    table = spark.createDataFrame([(i, [float(i % 17), float(i % 23)]) for i in range(700)], "vec_id long, vector array<double>")
+    assert metric_search.top_products(table, F.col("vec_id") % 20 == 0, 7).count() == 35 * 7
+
+
 def test_shards_fit_their_limit(docs, no_docs, texts):
     rows = sharding.assign_shards(docs, 2000).toPandas()
     assert len(rows) == len(texts) and sharding.assign_shards(no_docs, 2000).count() == 0
