@@ -47,14 +47,17 @@ def box_stats(
     keys: Sequence[str],
     value: str,
     limits: tuple[float, float] | None,
+    around_box: bool = False,
 ) -> DataFrame:
     """Box-plot statistics per group, as a table.
 
     Values outside ``limits`` (inclusive) are dropped first, as a plot axis does.
     Quartiles interpolate linearly at position ``1 + (n-1)q`` of the sorted kept
     values. Whiskers are the smallest and largest kept values within 1.5 IQR of the
-    box; ``n_outliers`` counts the kept values beyond them. Groups with no kept value
-    are absent; callers left-join and treat a missing row as ``n_box = 0``.
+    box; ``n_outliers`` counts the kept values beyond them. A quartile between two values
+    can lie beyond the last value that is no outlier; with ``around_box`` the whisker then
+    ends at the quartile, so that whiskers never end inside the box. Groups with no kept
+    value are absent; callers left-join and treat a missing row as ``n_box = 0``.
 
     Identical values are collapsed to ``(value, count)`` before the quartiles, so each
     group's buffer holds distinct values only, and both aggregations combine
@@ -80,10 +83,11 @@ def box_stats(
     high_fence = F.col("q75") + F.lit(1.5) * iqr
     inside = (v >= low_fence) & (v <= high_fence)
     joined = freq.join(quart, keys, "inner")
+    lower, upper = F.min(F.when(inside, v)), F.max(F.when(inside, v))
     stats = joined.groupBy(*keys, "q25", "median", "q75").agg(
         F.sum("_cnt").alias("n_box"),
-        F.min(F.when(inside, v)).alias("lower_whisker"),
-        F.max(F.when(inside, v)).alias("upper_whisker"),
+        (F.least(lower, F.col("q25")) if around_box else lower).alias("lower_whisker"),
+        (F.greatest(upper, F.col("q75")) if around_box else upper).alias("upper_whisker"),
         F.sum(F.when(~inside, F.col("_cnt")).otherwise(F.lit(0))).alias("n_outliers"),
     )
     return stats.select(*keys, *BOX_COLUMNS)

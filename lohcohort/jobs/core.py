@@ -19,7 +19,9 @@ from lohcohort.operators import display, exports, variants
 from lohcohort.plans import pipelines
 from lohcohort.plans.run import LINE_COLUMNS, run_cohort
 from lohcohort.session import write_table
+from lohcohort.sources.export_files import parse_exports
 from lohcohort.sources.results import read_results, write_results
+from lohcohort.sources.tables import read_table
 
 PAIRED_OUT = variants.PAIRED_COLUMNS
 LINE_OUT = LINE_COLUMNS
@@ -125,6 +127,11 @@ JOIN (SELECT DISTINCT pair_id, role, file_path FROM sample_manifest) m ON c.file
 """
 
 
+def read_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of whole export files delivered as raw text, all 24 fields cleaned."""
+    return parse_exports(read_table(spark, tables_dir, "export_texts"))
+
+
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header fields of each file with spaces replaced by dots."""
     return exports.normalize_headers(tables(spark, tables_dir).manifest)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lohcohort.functions.stats import mean_of_hundredths
 from lohcohort.jobs.base_sql import COHORT_CTES
 from lohcohort.jobs.common import cohort, tables
-from lohcohort.operators import genes, review, summary
+from lohcohort.jobs.review import SELECTED_CTE
+from lohcohort.jobs.summaries import EXPECTED_LONG_CTE, MEAN_OF_HUNDREDTHS, box_sql
+from lohcohort.operators import genes, identity, intervals, review, summary
 
 
 def list_all_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,12 +104,22 @@ LEFT JOIN (
 def compare_sites_to_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every analyzed site's normalized frequency beside its pair's expected distributions."""
     analyzed = cohort(spark, tables_dir).analyzed
-    compared = summary.compare_to_expected(analyzed, analyzed, vaf="vaf_tumor_norm")
+    compared = summary.compare_to_expected(analyzed, analyzed, vaf="vaf_tumor_norm", around_box=True)
     return compared.join(analyzed.select("pair_id", "rank", "loh"), ["pair_id", "rank"]).select(
         "pair_id", "rank", "locus", "loh", "vaf", "category", *summary.BOX_COLUMNS
     )
 
 
+COMPARE_SITES_TO_EXPECTED_SQL = COHORT_CTES + f""",
+{EXPECTED_LONG_CTE},
+box AS {box_sql('expected_long', 'pair_id, category', 'vaf', 0, 1, around_box=True)}
+SELECT a.pair_id, a.rank, a.locus, a.loh, a.vaf_tumor_norm AS vaf, c.category, coalesce(b.n_box, 0) AS n_box,
+       b.lower_whisker, b.q25, b.median, b.q75, b.upper_whisker, b.n_outliers
+FROM analyzed a CROSS JOIN (VALUES ('LOH TRANS'), ('PAS DE LOH')) c(category)
+LEFT JOIN box b ON b.pair_id = a.pair_id AND b.category = c.category
+"""
+
+
 def reviewed_purity_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purity box statistics of the picked genes without excluded loci, with the purity that remains."""
     t = tables(spark, tables_dir)
@@ -116,3 +128,53 @@ def reviewed_purity_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame
     return summary.purity_box_stats(sites).join(purity, "pair_id").select(
         "pair_id", "loh", "reviewed_purity", "n", "mean_pct", "sd_pct", *summary.BOX_COLUMNS
     )
+
+
+REVIEWED_PURITY_BOX_STATS_SQL = COHORT_CTES + f""",{SELECTED_CTE},
+vals AS (SELECT s.pair_id, s.loh, s.purity_pct FROM selected s
+         WHERE s.purity_pct IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM locus_exclusions x WHERE x.pair_id = s.pair_id AND x.locus IS NOT DISTINCT FROM s.locus)),
+purity AS (SELECT pair_id, {MEAN_OF_HUNDREDTHS} AS reviewed_purity FROM vals GROUP BY pair_id),
+moments AS (SELECT pair_id, loh, count(*) AS n, {MEAN_OF_HUNDREDTHS} AS mean_pct, stddev_samp(purity_pct) AS sd_pct FROM vals GROUP BY ALL),
+box AS {box_sql('vals', 'pair_id, loh', 'purity_pct', 0, 100, around_box=True)}
+SELECT m.pair_id, m.loh, p.reviewed_purity, m.n, m.mean_pct, m.sd_pct, coalesce(b.n_box, 0) AS n_box,
+       b.lower_whisker, b.q25, b.median, b.q75, b.upper_whisker, b.n_outliers
+FROM moments m JOIN purity p ON p.pair_id = m.pair_id LEFT JOIN box b ON b.pair_id = m.pair_id AND b.loh = m.loh
+"""
+
+
+def pair_purity_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pair's purity with a 95% bootstrap interval."""
+    c = cohort(spark, tables_dir)
+    return intervals.purity_bootstrap(c.analyzed, c.pairs)
+
+
+def sample_identity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tumor's similarity to its own normal, and the normal of the cohort that fits it best."""
+    c = cohort(spark, tables_dir)
+    return identity.sample_identity(c.clean_lines, c.pairs)
+
+
+SAMPLE_IDENTITY_CHECK_SQL = COHORT_CTES + """,
+loci AS (SELECT DISTINCT role, file_path, regexp_extract(pos_raw, 'chr[XY0-9]+:g\\.[0-9]+') AS locus FROM clean WHERE locus <> ''),
+sizes AS (SELECT role, file_path, count(*) AS n FROM loci GROUP BY ALL),
+files AS (SELECT DISTINCT pair_id, role, file_path FROM clean),
+common AS (
+  SELECT t.file_path AS tumor, n.file_path AS normal, count(*) AS shared
+  FROM loci t JOIN loci n ON t.locus = n.locus AND t.role = 'tumor' AND n.role = 'normal' GROUP BY ALL
+),
+compared AS (
+  SELECT u.pair_id, s.file_path AS normal, coalesce(c.shared, 0) / (t.n + s.n - coalesce(c.shared, 0)) AS similarity, o.file_path IS NOT NULL AS is_own
+  FROM files u JOIN sizes t ON t.role = 'tumor' AND t.file_path = u.file_path
+  JOIN sizes s ON s.role = 'normal'
+  LEFT JOIN common c ON c.tumor = u.file_path AND c.normal = s.file_path
+  LEFT JOIN files o ON o.role = 'normal' AND o.pair_id = u.pair_id AND o.file_path = s.file_path
+  WHERE u.role = 'tumor'
+),
+best AS (
+  SELECT * FROM compared WHERE similarity >= 0.5
+  QUALIFY row_number() OVER (PARTITION BY pair_id ORDER BY similarity DESC, is_own DESC, normal) = 1
+)
+SELECT p.pair_id, o.similarity AS own_similarity, b.normal AS best_normal_file, b.similarity AS best_similarity, b.is_own
+FROM pairs p LEFT JOIN compared o ON o.pair_id = p.pair_id AND o.is_own LEFT JOIN best b ON b.pair_id = p.pair_id
+"""

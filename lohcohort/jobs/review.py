@@ -15,7 +15,7 @@ from lohcohort.session import materialize, work_folder, write_table
 from lohcohort.sources.exclusion_store import ExclusionStore
 from lohcohort.jobs.common import CODE_DIGEST, dataset_tag
 
-_SELECTED = """
+SELECTED_CTE = """
 picks AS (SELECT DISTINCT pair_id, gene FROM gene_picks),
 restricted AS (SELECT pair_id FROM picks GROUP BY pair_id HAVING NOT bool_or(gene = '(all)')),
 selected AS (
@@ -56,7 +56,7 @@ def select_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review.select_genes(c.analyzed, tables(spark, tables_dir).gene_picks)
 
 
-SELECT_GENES_SQL = COHORT_CTES + "," + _SELECTED + "\nSELECT * FROM selected"
+SELECT_GENES_SQL = COHORT_CTES + "," + SELECTED_CTE + "\nSELECT * FROM selected"
 
 
 def gene_filtered_purity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def gene_filtered_purity(spark: SparkSession, tables_dir: str) -> DataFrame:
 GENE_FILTERED_PURITY_SQL = (
     COHORT_CTES
     + ","
-    + _SELECTED
+    + SELECTED_CTE
     + """
 SELECT p.pair_id, s.purity_pct, CAST(coalesce(s.n_used, 0) AS BIGINT) AS n_used
 FROM pairs p LEFT JOIN (

@@ -16,13 +16,13 @@ from lohcohort.operators import exports, summary
 from lohcohort.session import write_table
 
 
-def _box_sql(source: str, keys: str, value: str, lo: float, hi: float) -> str:
+def box_sql(source: str, keys: str, value: str, lo: float, hi: float, around_box: bool = False) -> str:
     """Box statistics per ``keys`` of ``value`` in ``source``, kept within [lo, hi]."""
     inside = f"{value} >= q25 - 1.5 * (q75 - q25) AND {value} <= q75 + 1.5 * (q75 - q25)"
     return f"""(
   SELECT {keys}, CAST(count(*) AS BIGINT) AS n_box,
-         min({value}) FILTER (WHERE {inside}) AS lower_whisker, q25, median, q75,
-         max({value}) FILTER (WHERE {inside}) AS upper_whisker,
+         {'least(q25, ' if around_box else '('}min({value}) FILTER (WHERE {inside})) AS lower_whisker, q25, median, q75,
+         {'greatest(q75, ' if around_box else '('}max({value}) FILTER (WHERE {inside})) AS upper_whisker,
          CAST(count(*) FILTER (WHERE NOT ({inside})) AS BIGINT) AS n_outliers
   FROM (SELECT * FROM {source} WHERE {value} BETWEEN {lo} AND {hi}) k
   JOIN (SELECT {keys}, quantile_cont({value}, 0.25) AS q25, quantile_cont({value}, 0.5) AS median,
@@ -31,9 +31,9 @@ def _box_sql(source: str, keys: str, value: str, lo: float, hi: float) -> str:
   GROUP BY {keys}, q25, median, q75)"""
 
 
-_MEAN_CENTS = "CAST(sum(CAST(round(purity_pct * 100) AS BIGINT)) AS DOUBLE) / CAST(count(purity_pct) * 100 AS DOUBLE)"
+MEAN_OF_HUNDREDTHS = "CAST(sum(CAST(round(purity_pct * 100) AS BIGINT)) AS DOUBLE) / CAST(count(purity_pct) * 100 AS DOUBLE)"
 
-_EXPECTED_LONG = """
+EXPECTED_LONG_CTE = """
 expected_long AS (
   SELECT pair_id, rank, gene, 'LOH TRANS' AS category, vaf_exp_loh AS vaf FROM analyzed
   WHERE vaf_exp_loh IS NOT NULL AND vaf_exp_no_loh IS NOT NULL
@@ -60,7 +60,7 @@ def purity_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 PURITY_BY_CLASS_SQL = (
     COHORT_CTES
     + f"""
-SELECT pair_id, loh, CAST(count(*) AS BIGINT) AS n, {_MEAN_CENTS} AS mean_pct, stddev_samp(purity_pct) AS sd_pct
+SELECT pair_id, loh, CAST(count(*) AS BIGINT) AS n, {MEAN_OF_HUNDREDTHS} AS mean_pct, stddev_samp(purity_pct) AS sd_pct
 FROM analyzed WHERE purity_pct IS NOT NULL GROUP BY pair_id, loh
 """
 )
@@ -91,9 +91,9 @@ PURITY_BOX_STATS_SQL = (
     COHORT_CTES
     + f""",
 vals AS (SELECT pair_id, loh, purity_pct FROM analyzed WHERE purity_pct IS NOT NULL),
-moments AS (SELECT pair_id, loh, CAST(count(*) AS BIGINT) AS n, {_MEAN_CENTS} AS mean_pct,
+moments AS (SELECT pair_id, loh, CAST(count(*) AS BIGINT) AS n, {MEAN_OF_HUNDREDTHS} AS mean_pct,
                    stddev_samp(purity_pct) AS sd_pct FROM vals GROUP BY pair_id, loh),
-box AS {_box_sql('vals', 'pair_id, loh', 'purity_pct', 0, 100)}
+box AS {box_sql('vals', 'pair_id, loh', 'purity_pct', 0, 100, around_box=True)}
 SELECT m.pair_id, m.loh, m.n, m.mean_pct, m.sd_pct, sqrt(coalesce(b.n_box, 0)) AS width,
        CAST(coalesce(b.n_box, 0) AS BIGINT) AS n_box, b.lower_whisker, b.q25, b.median, b.q75, b.upper_whisker,
        b.n_outliers
@@ -109,9 +109,9 @@ def expected_vaf_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EXPECTED_VAF_BOX_STATS_SQL = (
     COHORT_CTES
-    + f""",{_EXPECTED_LONG},
+    + f""",{EXPECTED_LONG_CTE},
 counts AS (SELECT pair_id, category, CAST(count(*) AS BIGINT) AS n FROM expected_long GROUP BY ALL),
-box AS {_box_sql('expected_long', 'pair_id, category', 'vaf', 0, 1)}
+box AS {box_sql('expected_long', 'pair_id, category', 'vaf', 0, 1)}
 SELECT c.pair_id, c.category, c.n, CAST(coalesce(b.n_box, 0) AS BIGINT) AS n_box, b.lower_whisker, b.q25,
        b.median, b.q75, b.upper_whisker, b.n_outliers
 FROM counts c LEFT JOIN box b ON c.pair_id = b.pair_id AND c.category = b.category
@@ -127,8 +127,8 @@ def compare_to_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 COMPARE_TO_EXPECTED_SQL = (
     COHORT_CTES
-    + f""",{_EXPECTED_LONG},
-box AS {_box_sql('expected_long', 'pair_id, category', 'vaf', 0, 1)}
+    + f""",{EXPECTED_LONG_CTE},
+box AS {box_sql('expected_long', 'pair_id, category', 'vaf', 0, 1)}
 SELECT c.pair_id, c.rank, c.locus, c.vaf_tumor AS vaf, cat.category,
        CAST(coalesce(b.n_box, 0) AS BIGINT) AS n_box, b.lower_whisker, b.q25, b.median, b.q75,
        b.upper_whisker, b.n_outliers
@@ -172,7 +172,7 @@ PURITY_REPORT_SQL = (
 SELECT a.pair_id, a.rank, a.locus, a.gene, a.vaf_normal, a.vaf_tumor_norm, a.loh, a.purity_pct,
        k.class_mean, k.class_sd, s.purity_pct AS sample_purity
 FROM analyzed a
-LEFT JOIN (SELECT pair_id, loh, {_MEAN_CENTS} AS class_mean, stddev_samp(purity_pct) AS class_sd
+LEFT JOIN (SELECT pair_id, loh, {MEAN_OF_HUNDREDTHS} AS class_mean, stddev_samp(purity_pct) AS class_sd
            FROM analyzed WHERE purity_pct IS NOT NULL AND loh IN ('CIS', 'TRANS') GROUP BY pair_id, loh) k
   ON a.pair_id = k.pair_id AND a.loh = k.loh
 LEFT JOIN sample_purity s ON a.pair_id = s.pair_id
@@ -272,7 +272,7 @@ SELECT p.pair_id, CAST(coalesce(m.n_used, 0) AS BIGINT) AS n_used, m.purity_pct,
        m.purity_pct - {summary.Z_95} * m.sd_pct / sqrt(m.n_used) AS ci_low,
        m.purity_pct + {summary.Z_95} * m.sd_pct / sqrt(m.n_used) AS ci_high
 FROM pairs p LEFT JOIN (
-  SELECT pair_id, count(*) AS n_used, {_MEAN_CENTS} AS purity_pct, stddev_samp(purity_pct) AS sd_pct
+  SELECT pair_id, count(*) AS n_used, {MEAN_OF_HUNDREDTHS} AS purity_pct, stddev_samp(purity_pct) AS sd_pct
   FROM analyzed WHERE loh IN ('CIS', 'TRANS') GROUP BY pair_id) m ON p.pair_id = m.pair_id
 """
 )
@@ -287,7 +287,7 @@ CLASS_DISAGREEMENT_PAIRS_SQL = (
     COHORT_CTES
     + f""",
 by_class AS (
-  SELECT pair_id, loh, count(*) AS n, {_MEAN_CENTS} AS mean_pct
+  SELECT pair_id, loh, count(*) AS n, {MEAN_OF_HUNDREDTHS} AS mean_pct
   FROM analyzed WHERE purity_pct IS NOT NULL GROUP BY pair_id, loh)
 SELECT c.pair_id, CAST(c.n AS BIGINT) AS n_cis, c.mean_pct AS cis_mean, CAST(t.n AS BIGINT) AS n_trans,
        t.mean_pct AS trans_mean, t.mean_pct - c.mean_pct AS gap

@@ -138,6 +138,6 @@ def review_picks(
         "left",
     ).select("pick_id", "pair_id", "locus", "source", "verdict", F.col("a_vaf").alias("vaf"))
     matched = with_categories(cand_side.unionByName(site_side))
-    box = expected_box_by_pair(select_genes(analyzed, gene_picks))
+    box = expected_box_by_pair(select_genes(analyzed, gene_picks), around_box=True)
     joined = fill_box_defaults(matched.join(box, ["pair_id", "category"], "left"))
     return joined.select("pick_id", "pair_id", "locus", "source", "verdict", "category", "vaf", *BOX_COLUMNS)

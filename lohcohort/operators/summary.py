@@ -62,7 +62,7 @@ def purity_box_stats(analyzed: DataFrame, limits: tuple[float, float] | None = P
         mean_of_hundredths("purity_pct").alias("mean_pct"),
         sd_of_hundredths("purity_pct").alias("sd_pct"),
     )
-    box = box_stats(rows, ["pair_id", "loh"], "purity_pct", limits)
+    box = box_stats(rows, ["pair_id", "loh"], "purity_pct", limits, around_box=True)
     joined = fill_box_defaults(moments.join(box, ["pair_id", "loh"], "left"))
     return joined.select(
         "pair_id",
@@ -94,10 +94,12 @@ def expected_vaf_box_stats(analyzed: DataFrame, limits: tuple[float, float] | No
     return joined.select("pair_id", "category", "n", *BOX_COLUMNS)
 
 
-def expected_box_by_pair(analyzed: DataFrame, limits: tuple[float, float] | None = VAF_LIMITS) -> DataFrame:
+def expected_box_by_pair(
+    analyzed: DataFrame, limits: tuple[float, float] | None = VAF_LIMITS, around_box: bool = False
+) -> DataFrame:
     """Per pair and category, box statistics of the expected frequencies (kept values only)."""
     values = unpivot_expected_vaf(analyzed, ("pair_id",))
-    return box_stats(values, ["pair_id", "category"], "vaf", limits)
+    return box_stats(values, ["pair_id", "category"], "vaf", limits, around_box)
 
 
 def with_categories(df: DataFrame) -> DataFrame:
@@ -105,13 +107,15 @@ def with_categories(df: DataFrame) -> DataFrame:
     return df.withColumn("category", F.explode(F.array(F.lit(CATEGORY_LOH), F.lit(CATEGORY_NO_LOH))))
 
 
-def compare_to_expected(variants: DataFrame, analyzed: DataFrame, vaf: str = "vaf_tumor") -> DataFrame:
+def compare_to_expected(
+    variants: DataFrame, analyzed: DataFrame, vaf: str = "vaf_tumor", around_box: bool = False
+) -> DataFrame:
     """Each variant's frequency beside its pair's expected-frequency box statistics.
 
     Two rows per variant (one per category); gives numbers, not a verdict.
     """
     rows = with_categories(variants.select("pair_id", "rank", "locus", F.col(vaf).alias("vaf")))
-    box = expected_box_by_pair(analyzed)
+    box = expected_box_by_pair(analyzed, around_box=around_box)
     joined = fill_box_defaults(rows.join(box, ["pair_id", "category"], "left"))
     return joined.select("pair_id", "rank", "locus", "vaf", "category", *BOX_COLUMNS)
 

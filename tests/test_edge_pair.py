@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from lohcohort.functions.stats import box_stats
 from lohcohort.operators import display, summary
 from lohcohort.plans.pipelines import Cohort
 from tests import edge_pair
@@ -89,6 +90,15 @@ def test_purity_box_stats(cohort):
     assert trans["width"] == pytest.approx(3 ** 0.5)
 
 
+def test_whiskers_beside_an_outlier(spark):
+    # Sorted values 0, 50, 50, 60: quartiles 37.5 and 52.5, so 0 is an outlier and 50 the next value.
+    values = spark.createDataFrame([("a", v) for v in (50.0, 0.0, 60.0, 50.0, None)], "key string, value double")
+    at_values = box_stats(values, ["key"], "value", None).first()
+    around_box = box_stats(values, ["key"], "value", None, around_box=True).first()
+    assert tuple(at_values)[1:] == (4, 50.0, 37.5, 50.0, 52.5, 60.0, 1)
+    assert tuple(around_box)[1:] == (4, 37.5, 37.5, 50.0, 52.5, 60.0, 1)
+
+
 def test_null_position_lines_pair_up(spark):
     # Made-up lines: a null position on both sides joins, as equal missing values do.
     calls = edge_pair.calls(spark).limit(0).unionByName(

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 import tempfile
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lohcohort.plans.pipelines import Cohort
-from lohcohort.sources.export_files import read_export_files, read_export_headers
+from lohcohort.jobs import core
+from lohcohort.operators.exports import EXPORT_FIELDS
+from lohcohort.sources.export_files import parse_exports, read_export_files, read_export_headers
 from tests import edge_pair
 
 
@@ -81,3 +86,37 @@ def test_plus_in_a_path_and_repeated_header_names(spark, tmp_path):
     path.write_text("Gene\tGene\tPos.\t\t\nTP53\tother\tp1\t\t\n")  # made up for the test
     row = read_export_files(spark, [str(path)]).select("file_path", "gene", "pos_raw", "coverage").first()
     assert tuple(row) == (str(path), "TP53", "p1", None)
+
+
+def parsed_by_csv(path: str, content: str | None) -> list[tuple]:
+    """The rows of one file by Python's own reader."""
+    records = [r for r in csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline=""), delimiter="\t") if r]
+    header = [name.strip() for name in records[0]] if records else []
+    rows = []
+    for number, record in enumerate(records[1:], 1):
+        value = lambda name, record=record: record[header.index(name)] if name in header and header.index(name) < len(record) else ""
+        rows.append((path, number, *[value(name).strip(" \t\r\n\f\v") or None for name in EXPORT_FIELDS]))
+    return rows
+
+
+def test_quoted_fields_match_the_csv_reader(spark):
+    # Made-up files: quotes around tabs, line breaks and quotes, a mark, odd line ends and headers.
+    contents = {
+        "a b+%20": '\ufeffGene\tc. HGVS\tGene\t\tother\r\n\r\n"T""P\t53"\t"c.1\n\r\nA>G"\tx\t\ty\r\n  G2 \t\r\n',
+        "b": 'Pos.\tGene\n"1\n\n2"\t""\n\n\tNA',
+        "header only": "Gene\tPos.\n",
+        "empty": "",
+        "null": None,
+        "long": "Gene\tAnnotation\nG\t\"" + 'x""\ty\n' * 10_000 + 'z"\n' + "\t" * 20_000 + "\n",
+        "no quotes closed": 'Gene\tPos.\n5" x\tp\n',
+    }
+    files = spark.createDataFrame([*contents.items(), *contents.items()], "file_path string, content string")
+    got = sorted(tuple(r) for r in parse_exports(files).collect())
+    assert got == sorted(row for item in contents.items() for row in parsed_by_csv(*item))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_tables_match_the_csv_reader(spark, data_root, folder):
+    texts = pd.read_parquet(os.path.join(data_root, folder, "export_texts.parquet")).drop_duplicates("file_path")
+    got = sorted(tuple(r) for r in core.read_export_files(spark, os.path.join(data_root, folder)).collect())
+    assert got == sorted(row for item in zip(texts["file_path"], texts["content"], strict=True) for row in parsed_by_csv(*item))
