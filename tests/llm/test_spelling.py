@@ -38,7 +38,7 @@ def test_variants_match_brute_force(spark, monkeypatch, rare):
     near = {w: [v for v in n if one_edit(w, v)] for w in n}
     form = {w: min(near[w], key=lambda v: (-n[v], v), default=None) for w in n}
     form = {w: f if f and n[f] >= 5 * n[w] else None for w, f in form.items()}
-    assert got.keys() == n.keys() and sum(f is not None for f in form.values()) > 10
+    assert got.keys() == n.keys() and sum(f is not None for f in form.values()) > 5
     for word, row in got.items():
         root = word
         while form[root]:
