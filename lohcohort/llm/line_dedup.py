@@ -66,12 +66,15 @@ def neighbourhood(w: Column) -> Column:
     inserted; ``kind`` 2 also hashes the place of the missing word, for replaced words.
     """
     key = lambda hashed, kind: F.struct(hashed.alias("key"), F.lit(kind).alias("kind"))
-    without = lambda i: F.concat(F.slice(w, F.lit(1), i), F.slice(w, i + 2, F.size(w)))
-    places = F.sequence(F.lit(0), F.size(w) - 1)
-    return F.concat(
-        F.array(key(F.xxhash64(w), 0)),
-        F.flatten(F.transform(places, lambda i: F.array(key(F.xxhash64(without(i)), 1), key(F.xxhash64(without(i), i), 2)))),
-    )
+    both = lambda a, b: a.bitwiseXOR(b)
+    whole = lambda words: F.aggregate(F.transform(words, lambda word, i: F.xxhash64(word, i)), F.lit(0).cast("long"), both)
+    # A list's key combines the hashes of its words and their places, so that moving the gap
+    # on by one word takes one step.
+    first_gap = whole(F.slice(w, F.lit(2), F.size(w)))
+    steps = F.transform(F.sequence(F.lit(0), F.size(w) - 2), lambda i: both(F.xxhash64(F.get(w, i), i), F.xxhash64(F.get(w, i + 1), i)))
+    gaps = F.aggregate(steps, F.array(first_gap), lambda found, step: F.concat(found, F.array(both(F.element_at(found, -1), step))))
+    shorter = F.transform(gaps, lambda hashed, i: F.array(key(hashed, 1), key(F.xxhash64(hashed, i), 2)))
+    return F.concat(F.array(key(whole(w), 0)), F.flatten(shorter))
 
 
 def within_one_edit(a: Column, b: Column) -> Column:
@@ -97,10 +100,10 @@ def near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         .join(by_doc, F.col("doc_id") == F.col("of_doc"))
         .select(lines(F.col("text")).alias("all"), F.explode("found").alias("x"))
         .select("x.line", "x.place", words(F.get("all", F.col("x.place.line_no"))).alias("w"))
+        .withColumn("parts", outer_parts(F.col("w"), 8))
     )
-    narrowed = sharing_lines(texts.select("line", outer_parts(F.col("w"), 8).alias("parts")))
-    near_texts = texts.join(narrowed, "line", "left_semi")
-    keys = near_texts.select("line", "place", F.explode(neighbourhood(F.col("w"))).alias("k")).select("line", "place", "k.*")
+    near_texts = texts.join(sharing_lines(texts), "line", "left_semi")
+    keys = keep(near_texts.select("line", "place", F.explode(neighbourhood(F.col("w"))).alias("k")).select("line", "place", "k.*"))
     whole = F.col("kind") == 0
     earliest = (
         keys.groupBy("key")
@@ -113,7 +116,7 @@ def near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         texts.select(F.col("place").alias("earlier"), F.col("w").alias("v")), "earlier"
     )
     near = keep(sides.filter(within_one_edit(F.col("w"), F.col("v"))).select("line").distinct())
-    drop(texts)
+    drop(texts, keys)
     return near
 
 
@@ -130,20 +133,28 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return removed
 
 
+def counted_rows(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs``, its text without repeated lines, as ``row``, and how many it lost as ``n_removed``."""
+    removed = repeated_lines(docs)
+    text = F.col("row.text")
+    kept = F.filter(lines(text), lambda line, i: ~F.array_contains("removed", i))
+    cut = F.when(F.col("removed").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    # Both sides grow with the corpus: never broadcast, however small one may be today.
+    # The row is kept apart, so that no column of it clashes with the columns joined to it.
+    rows = docs.select(F.col("doc_id").alias("of_doc"), F.struct(*docs.columns).alias("row"))
+    joined = rows.join(removed.hint("merge"), "of_doc", "left")
+    return joined.select(F.col("row").withField("text", cut).alias("row"), F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"))
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and how many as ``n_removed``.
 
     ``doc_id`` must name one row; rows repeated under one id lose the same lines. Null
-    texts stay null, other columns stay as they are, lines without words always stay, and
-    an empty table gives an empty result.
+    texts stay null, other columns stay as they are, but for one named ``n_removed``, which
+    is replaced. Lines without words always stay, and an empty table gives an empty result.
     """
-    removed = repeated_lines(docs)
-    kept = F.filter(lines(F.col("text")), lambda line, i: ~F.array_contains("removed", i))
-    cut = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    # Both sides grow with the corpus: never broadcast, however small one may be today.
-    joined = docs.join(removed.hint("merge"), F.col("doc_id") == F.col("of_doc"), "left")
-    counted = joined.withColumn("n_removed", F.coalesce(F.size("removed"), F.lit(0)).cast("long"))
-    return counted.withColumn("text", cut).drop("of_doc", "removed")
+    others = [c for c in docs.columns if c != "n_removed"]
+    return counted_rows(docs).select(*[F.col("row").getField(c).alias(c) for c in others], "n_removed")
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
@@ -157,7 +168,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
     ``n_chars`` is the length of the text that remains.
     """
-    cut = remove_repeated_lines(docs)
-    some_left = (F.col("n_removed") == 0) | (F.size(words(F.col("text"))) > 0)
-    kept = cut.filter(some_left).withColumn("n_chars", F.char_length("text").cast("long"))
-    return kept.select(docs.columns)
+    text = F.col("row.text")
+    some_left = (F.col("n_removed") == 0) | (F.size(words(text)) > 0)
+    kept = counted_rows(docs).filter(some_left)
+    return kept.select(F.col("row").withField("n_chars", F.char_length(text).cast("long")).alias("row")).select([F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -175,6 +175,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     Rows are matched by all that a verdict rests on, so that those without an id, or with
     one id, are each kept or rejected on their own text.
     """
-    row = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("source").isNull(), "source", "text")
-    kept = judge(docs.select(row.alias("doc_id"), "text", "source")).filter("kept").select(F.col("doc_id").alias("kept_row"))
-    return docs.join(kept, row == F.col("kept_row"), "left_semi")
+    number = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("source").isNull(), "source", "text")
+    kept = judge(docs.select(number.alias("doc_id"), "text", "source")).filter("kept").select(F.col("doc_id").alias("number"))
+    # The row is kept apart, so that no column of it clashes with the number.
+    numbered = docs.select(number.alias("number"), F.struct(*docs.columns).alias("row"))
+    return numbered.join(kept, "number", "left_semi").select("row.*")

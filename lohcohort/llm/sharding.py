@@ -89,12 +89,12 @@ def assign_shards(rows: DataFrame, limit: int, id_column: str = "doc_id", text_c
 def write_shards(rows: DataFrame, path: str, limit: int, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Write ``rows`` below ``path``, one folder ``shard=<n>`` for each shard, overwriting nothing.
 
-    Ids must be unique and not null. The rows of a shard meet in one task, whose size the
+    Ids must be unique and not null, and no column may be named ``shard``, as the folders are. The rows of a shard meet in one task, whose size the
     limit bounds, and so form one file.
     """
-    shards = assign_shards(rows, limit, id_column, text_column).select(F.col(id_column).alias("sharded_id"), "shard")
-    joined = rows.join(shards, F.col(id_column) == F.col("sharded_id")).drop("sharded_id")
-    joined.repartition("shard").write.partitionBy("shard").parquet(path)
+    shards = assign_shards(rows, limit, id_column, text_column).select(F.col(id_column).alias("id"), "shard")
+    joined = rows.select(F.col(id_column).alias("id"), F.struct(*rows.columns).alias("row")).join(shards, "id")
+    joined.repartition("shard").select("row.*", "shard").write.partitionBy("shard").parquet(path)
 
 
 def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -288,3 +288,42 @@ def test_layouts_and_escapes_round_trip(spark):
 
 def test_bind_gives_the_value(spark):
     assert spark.range(1).select(bind(F.lit(3), lambda x: x * x)).first()[0] == 9
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    # Made-up columns named like those that the stages join to the documents.
+    names = ["kept_row", "removed", "of_doc", "n_removed", "first_id", "own_number", "number", "row", "id"]
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(i, text + f"\nline {i} " + " ".join(f"w{i}x{j}" for j in range(400 * (i % 2))), "s", 0, *[f"{n} {i}" for n in names]) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    stages = [quality_rules.keep_good, line_dedup.cut_repeats, ngram_join.keep_first]
+    for stage in stages:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert kept.count() and all(r[n] == f"{n} {r['doc_id']}" for r in kept.collect() for n in names)
+    sharding.write_shards(docs, str(tmp_path / "shards"), 1000)
+    assert sorted(r["id"] for r in spark.read.parquet(str(tmp_path / "shards")).collect()) == [f"id {i}" for i in range(4)]
+
+
+def test_large_groups_match_brute_force(spark, monkeypatch):
+    # Made-up texts: a chain of copies, each changed a little more, and texts that share one passage only.
+    monkeypatch.setattr(ngram_join, "BLOCK", 16)
+    rng = random.Random(8)
+    new = lambda n: [f"n{rng.randrange(10**6)}" for _ in range(n)]
+    base, passage, texts = new(300), new(60), []
+    for _ in range(60):
+        base = list(base)
+        for _ in range(2):
+            base[rng.randrange(300)] = new(1)[0]
+        texts.append(" ".join(base))
+    texts += [" ".join(passage + new(rng.randint(5, 60))) for _ in range(50)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicates(rows).collect()}
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    root = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert got == dict(enumerate(root)) and 2 < len(set(root)) < 110
