@@ -53,10 +53,11 @@ def sharing_lines(lines_with_parts: DataFrame) -> DataFrame:
 
 def line_table(docs: DataFrame) -> DataFrame:
     """``place`` (doc_id, line number), ``line`` hash and keys of both halves of each line that takes part."""
-    exploded = docs.select("doc_id", F.posexplode(lines(F.col("text"))).alias("line_no", "text"))
-    parts = exploded.select(F.struct("doc_id", "line_no").alias("place"), words(F.col("text")).alias("w")).filter(F.size("w") >= MIN_WORDS)
+    # Words are cut before the lines are spread, as a filter on them would else cut them again.
+    exploded = docs.select("doc_id", F.posexplode(F.transform(lines(F.col("text")), words)).alias("line_no", "w"))
+    parts = exploded.filter(F.size("w") >= MIN_WORDS)
     halves = F.when(F.size("w") >= NEAR_WORDS, outer_parts(F.col("w"), 2))
-    return parts.select("place", F.xxhash64("w").alias("line"), halves.alias("parts"))
+    return parts.select(F.struct("doc_id", "line_no").alias("place"), F.xxhash64("w").alias("line"), halves.alias("parts"))
 
 
 def neighbourhood(w: Column) -> Column:
