@@ -126,6 +126,15 @@ def unique_lines(calls: DataFrame, fields: list[str] | None = None) -> DataFrame
     return calls.select(*columns).distinct()
 
 
+def lines_of(files: DataFrame, calls: DataFrame, fields: list[str]) -> DataFrame:
+    """The export lines of ``files``, rows repeating (file_path, line_no) counted once.
+
+    Lines of other files go before repeats are looked for. Where the join spreads lines by
+    file, removing repeats, which are exact copies, needs no further shuffle.
+    """
+    return calls.select("file_path", "line_no", *fields).join(files, "file_path").distinct()
+
+
 def ingest_variant_exports(manifest: DataFrame, calls: DataFrame) -> DataFrame:
     """Cleaned lines of every usable file the manifest assigns to a pair and role.
 
@@ -135,8 +144,7 @@ def ingest_variant_exports(manifest: DataFrame, calls: DataFrame) -> DataFrame:
     unquoted and empty-to-null.
     """
     used = resolve_manifest(manifest).filter(F.col("valid")).select("pair_id", "role", "file_path")
-    lines = unique_lines(calls, KEPT_FIELDS)
-    joined = lines.join(used, "file_path", "inner")
+    joined = lines_of(used, calls, KEPT_FIELDS)
     return joined.select(
         "pair_id",
         "role",
@@ -153,8 +161,7 @@ def read_variant_exports(manifest: DataFrame, calls: DataFrame) -> DataFrame:
     headers are kept: one row per distinct (pair, role, file) and line.
     """
     files = manifest.select("pair_id", "role", "file_path").distinct()
-    lines = unique_lines(calls)
-    joined = lines.join(files, "file_path", "inner")
+    joined = lines_of(files, calls, ALL_FIELDS)
     return joined.select(
         "pair_id",
         "role",
