@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lohcohort.jobs.base_sql import COHORT_CTES
+from lohcohort.jobs.base_sql import COHORT_CTES, clean_sql, locus_sql, vaf_sql
 from lohcohort.jobs.common import cohort, results_folder, tables
+from lohcohort.jobs.summaries import MEAN_OF_HUNDREDTHS
 from lohcohort.operators import curation, review, verdict_model
 from lohcohort.session import materialize, work_folder, write_table
 from lohcohort.sources.exclusion_store import ExclusionStore
@@ -124,6 +125,66 @@ FROM sample_purity s JOIN curated c ON s.pair_id = c.pair_id
 )
 
 
+def purity_by_exclusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exclusion that removed sites, with its pair's purity before and after it."""
+    return review.purity_by_exclusion(cohort(spark, tables_dir).analyzed, tables(spark, tables_dir).exclusions)
+
+
+PURITY_BY_EXCLUSION_SQL = COHORT_CTES + f""",
+entries AS (SELECT DISTINCT ON (entry_id) * FROM locus_exclusions),
+removing AS (
+  SELECT e.*, (SELECT count(*) FROM analyzed a WHERE a.pair_id = e.pair_id AND a.locus IS NOT DISTINCT FROM e.locus) AS n_removed
+  FROM entries e QUALIFY row_number() OVER (PARTITION BY pair_id, locus ORDER BY excluded_at, entry_id) = 1
+),
+steps AS (SELECT *, row_number() OVER (PARTITION BY pair_id ORDER BY excluded_at, entry_id) AS step FROM removing WHERE n_removed > 0),
+sites AS (SELECT a.pair_id, a.purity_pct, s.step AS gone_at FROM analyzed a
+          LEFT JOIN steps s ON s.pair_id = a.pair_id AND s.locus IS NOT DISTINCT FROM a.locus WHERE a.loh IN ('CIS', 'TRANS')),
+later AS (SELECT s.entry_id, {MEAN_OF_HUNDREDTHS} AS purity_after, count(*) AS n FROM steps s JOIN sites t
+          ON t.pair_id = s.pair_id AND (t.gone_at IS NULL OR t.gone_at > s.step) GROUP BY ALL),
+earlier AS (SELECT s.entry_id, {MEAN_OF_HUNDREDTHS} AS purity_before FROM steps s JOIN sites t
+            ON t.pair_id = s.pair_id AND (t.gone_at IS NULL OR t.gone_at >= s.step) GROUP BY ALL)
+SELECT s.entry_id, s.pair_id, s.step, s.locus, timezone('UTC', s.excluded_at) AS excluded_at, s.n_removed,
+       e.purity_before, l.purity_after, coalesce(l.n, 0) AS n_informative
+FROM steps s LEFT JOIN later l ON l.entry_id = s.entry_id LEFT JOIN earlier e ON e.entry_id = s.entry_id
+"""
+
+
+def candidate_review_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tumor-only candidate with the evidence a reviewer needs to triage it."""
+    c = cohort(spark, tables_dir)
+    return review.candidate_sheet(c.candidates, c.analyzed, c.clean_lines, c.calls, c.sample_purity)
+
+
+CANDIDATE_REVIEW_SHEET_SQL = COHORT_CTES + f""",
+stated AS (SELECT file_path, line_no, {clean_sql('gnomad_af')} AS af, {clean_sql('mutdb_class')} AS known FROM uniq_calls),
+notes AS (
+  SELECT t.pair_id, {locus_sql('t.pos_raw')} AS locus, t.gene, t.hgvs_c, coalesce({vaf_sql('t.coverage')}, 0.0) AS vaf_tumor,
+         max(CASE WHEN regexp_full_match(s.af, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(s.af AS DOUBLE) END) AS gnomad_af,
+         list_sort(coalesce(list(DISTINCT s.known) FILTER (WHERE s.known IS NOT NULL), [])) AS mutdb_classes
+  FROM tumor_only t JOIN stated s ON s.file_path = t.file_path AND s.line_no = t.line_no GROUP BY ALL
+),
+panel AS (SELECT DISTINCT pair_id, file_path, {locus_sql('pos_raw')} AS locus FROM clean WHERE role = 'normal'),
+seen AS (
+  SELECT k.pair_id, k.locus, count(DISTINCT q.file_path) AS n_normals
+  FROM (SELECT DISTINCT pair_id, locus FROM candidates WHERE locus IS NOT NULL) k
+  LEFT JOIN panel q ON q.locus = k.locus AND q.file_path NOT IN (SELECT file_path FROM panel own WHERE own.pair_id = k.pair_id)
+  GROUP BY ALL
+),
+at_locus AS (SELECT locus, count(DISTINCT pair_id) AS n_pairs FROM candidates WHERE locus IS NOT NULL GROUP BY locus),
+in_gene AS (SELECT pair_id, gene, count(*) AS n_sites, count(*) FILTER (WHERE loh IN ('CIS', 'TRANS')) AS n_loh_sites FROM analyzed GROUP BY ALL)
+SELECT c.pair_id, c.rank, c.locus, c.gene, c.hgvs_c, c.vaf_tumor, n.gnomad_af, n.mutdb_classes, s.n_normals, l.n_pairs,
+       coalesce(g.n_sites, 0) AS n_sites, coalesce(g.n_loh_sites, 0) AS n_loh_sites,
+       p.purity_pct / (p.purity_pct + 2 * (100 - p.purity_pct)) AS vaf_exp_loh, p.purity_pct / 200 AS vaf_exp_no_loh
+FROM candidates c
+LEFT JOIN notes n ON n.pair_id = c.pair_id AND n.locus IS NOT DISTINCT FROM c.locus AND n.gene IS NOT DISTINCT FROM c.gene
+     AND n.hgvs_c IS NOT DISTINCT FROM c.hgvs_c AND n.vaf_tumor = c.vaf_tumor
+LEFT JOIN seen s ON s.pair_id = c.pair_id AND s.locus = c.locus
+LEFT JOIN at_locus l ON l.locus = c.locus
+LEFT JOIN in_gene g ON g.pair_id = c.pair_id AND g.gene = c.gene
+LEFT JOIN sample_purity p ON p.pair_id = c.pair_id
+"""
+
+
 def append_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every exclusion entry into the stored set; entries already stored are ignored."""
     store = ExclusionStore(spark, work_folder(spark, "exclusions", dataset_tag(tables_dir), CODE_DIGEST))

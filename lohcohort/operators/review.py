@@ -6,12 +6,18 @@ with joins keyed by ``pair_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lohcohort.functions.stats import BOX_COLUMNS, fill_box_defaults, mean_of_hundredths
+from lohcohort.functions.exprs import DECIMAL_NUMBER, clean_field
+from lohcohort.functions.stats import BOX_COLUMNS, fill_box_defaults, hundredths, mean_of_hundredths
+from lohcohort.operators.genes import panel_of_normals_screen
 from lohcohort.operators.loh import is_informative
 from lohcohort.operators.summary import expected_box_by_pair, with_categories
+from lohcohort.operators.variants import tumor_only_candidates
 
 # The gene pick that means "all genes"; it wins over any other pick of the pair.
 ALL_GENES = "(all)"
@@ -95,6 +101,60 @@ def curation_effect(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def purity_by_exclusion(analyzed: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Each exclusion that removed sites, in order, with the pair's purity before and after it.
+
+    Entries apply by time, then id. Only the first entry for a locus of a pair removes
+    anything, so each locus is matched once and running totals give what remains.
+    """
+    first = exclusions.groupBy("pair_id", "locus").agg(F.min(F.struct("excluded_at", "entry_id")).alias("entry"))
+    value = F.when(is_informative(), hundredths("purity_pct"))
+    totals = [F.count("*").alias("n_removed"), F.sum(value).alias("total"), F.count(value).alias("n")]
+    by_locus = analyzed.groupBy("pair_id", "locus").agg(*totals).withColumnsRenamed({"pair_id": "of_pair", "locus": "of_locus"})
+    same = (F.col("pair_id") == F.col("of_pair")) & F.col("locus").eqNullSafe(F.col("of_locus"))
+    whole = analyzed.groupBy("pair_id").agg(F.sum(value).alias("all_total"), F.count(value).alias("all_n"))
+    steps = first.join(by_locus, same).select("pair_id", "locus", "entry.*", "n_removed", F.coalesce("total", F.lit(0)).alias("total"), "n")
+    order = Window.partitionBy("pair_id").orderBy("excluded_at", "entry_id", "locus")
+    left = {name: F.col(f"all_{name}") - F.sum(name).over(order) for name in ("total", "n")}
+    rows = steps.join(whole, "pair_id").withColumns({"step": F.row_number().over(order).cast("long"), "total_left": left["total"], "n_left": left["n"]})
+    mean = lambda total, n: F.try_divide(total.cast("double"), (n * 100).cast("double"))
+    return rows.select(
+        "entry_id", "pair_id", "step", "locus", "excluded_at", "n_removed",
+        mean(F.col("total_left") + F.col("total"), F.col("n_left") + F.col("n")).alias("purity_before"),
+        mean(F.col("total_left"), F.col("n_left")).alias("purity_after"),
+        F.col("n_left").alias("n_informative"),
+    )
+
+
+def candidate_sheet(candidates: DataFrame, analyzed: DataFrame, clean_lines: DataFrame, calls: DataFrame, purity: DataFrame) -> DataFrame:
+    """Every tumor-only candidate with what a reviewer weighs to keep or reject it.
+
+    Known classes and population frequency come from the export lines behind a candidate,
+    recurrence and the panel of normals from the cohort, allele loss in its gene and the
+    expected frequencies from its own pair. One row per candidate, none removed.
+    """
+    key = ["pair_id", "locus", "gene", "hgvs_c", "vaf_tumor"]
+    behind = tumor_only_candidates(clean_lines, "file_path", "line_no")
+    stated = calls.select("file_path", "line_no", clean_field("gnomad_af").alias("frequency"), clean_field("mutdb_class").alias("known"))
+    number = F.when(F.col("frequency").rlike(DECIMAL_NUMBER), F.col("frequency").try_cast("double"))
+    notes = behind.join(stated, ["file_path", "line_no"]).groupBy(*key).agg(
+        F.max(number).alias("gnomad_af"), F.array_sort(F.collect_set("known")).alias("mutdb_classes")
+    )
+    pairs_at = candidates.filter("locus is not null").select("pair_id", "locus").distinct().groupBy("locus").agg(F.count("*").alias("n_pairs"))
+    sites = analyzed.filter("gene is not null").groupBy("pair_id", "gene").agg(F.count("*").alias("n_sites"), F.count_if(is_informative()).alias("n_loh_sites"))
+    normals = panel_of_normals_screen(candidates, clean_lines).select("pair_id", "rank", "n_normals")
+    m = F.col("purity_pct")
+    expected = purity.select("pair_id", (m / (m + 2 * (100 - m))).alias("vaf_exp_loh"), (m / 200).alias("vaf_exp_no_loh"))
+    c, n = candidates.alias("c"), notes.alias("n")
+    same = reduce(and_, (F.col(f"c.{k}").eqNullSafe(F.col(f"n.{k}")) for k in key))
+    rows = c.join(n, same, "left").select("c.*", "gnomad_af", "mutdb_classes")
+    rows = rows.join(normals, ["pair_id", "rank"], "left").join(pairs_at, "locus", "left").join(sites, ["pair_id", "gene"], "left")
+    return rows.join(expected, "pair_id", "left").fillna(0, ["n_sites", "n_loh_sites"]).select(
+        "pair_id", "rank", "locus", "gene", "hgvs_c", "vaf_tumor", "gnomad_af", "mutdb_classes",
+        "n_normals", "n_pairs", "n_sites", "n_loh_sites", "vaf_exp_loh", "vaf_exp_no_loh",
+    )
+
+
 def merged_exclusions(entries: DataFrame) -> DataFrame:
     """One row per (pair, locus) of applied entries, each entry counted once."""
     distinct = entries.dropDuplicates(["entry_id"])

@@ -150,8 +150,11 @@ def tumor_only_calls(clean_lines: DataFrame) -> DataFrame:
     return tumor.join(normal, cond, "left_anti")
 
 
-def tumor_only_candidates(clean_lines: DataFrame) -> DataFrame:
-    """Tumor-only calls as candidate rows: short locus and frequency, 0 when unparseable."""
+def tumor_only_candidates(clean_lines: DataFrame, *also: str) -> DataFrame:
+    """Tumor-only calls as candidate rows: short locus and frequency, 0 when unparseable.
+
+    Further columns of the lines are kept if named.
+    """
     calls = tumor_only_calls(clean_lines)
     return calls.select(
         "pair_id",
@@ -159,6 +162,7 @@ def tumor_only_candidates(clean_lines: DataFrame) -> DataFrame:
         "gene",
         "hgvs_c",
         F.coalesce(vaf_from_coverage("coverage"), F.lit(0.0)).alias("vaf_tumor"),
+        *also,
     )
 
 

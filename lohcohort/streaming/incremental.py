@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from lohcohort.operators import review
+from lohcohort.plans import history
 from lohcohort.plans.pipelines import Cohort
 from lohcohort.streaming.pair_table import PairTable, path_exists
 
@@ -28,6 +29,9 @@ SUMMARY_SCHEMA = (
     "pair_id string, purity_pct double, n_sites bigint, n_cis bigint, n_trans bigint, n_candidates bigint"
 )
 CANDIDATE_SCHEMA = "pair_id string, locus string, gene string, hgvs_c string, vaf_tumor double"
+CHANGE_SCHEMA = (
+    "pair_id string, changed_at timestamp, change string, locus string, gene string, hgvs_c string, vaf_tumor double"
+)
 CURATED_SCHEMA = "pair_id string, purity_pct double, n_informative bigint, n_removed bigint"
 
 
@@ -69,10 +73,13 @@ class ArrivalLog:
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(self.folder)
 
     def read(self) -> DataFrame:
+        return self.read_batches().drop("batch", "key_bucket")
+
+    def read_batches(self) -> DataFrame:
+        """All logged rows with the ``batch`` id they were written under, as text."""
         if not path_exists(self.spark, self.folder):
-            return self.spark.createDataFrame([], self.schema)
-        logged = self._logged()
-        return logged.drop("batch", "key_bucket")
+            return self.spark.createDataFrame([], StructType([*self.schema.fields, StructField("batch", StringType())]))
+        return self._logged()
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """Logged rows whose bucket column is one of ``keys`` (a one-column frame)."""
@@ -88,7 +95,10 @@ class ArrivalLog:
 
 def _recompute(manifest_rows: DataFrame, calls: DataFrame, output: str) -> DataFrame:
     files = manifest_rows.select("file_path").distinct()
-    cohort = Cohort(manifest_rows, calls.join(files, "file_path", "left_semi"))
+    needed = calls.join(files, "file_path", "left_semi")
+    if output == "changes":
+        return history.candidate_changes(manifest_rows, needed)
+    cohort = Cohort(manifest_rows, needed)
     if output == "summary":
         return cohort.summary
     return cohort.candidate_rows
@@ -121,9 +131,9 @@ def _typed_nulls(df: DataFrame, schema) -> list:
 class ExportStreamProcessor:
     """Per-pair results kept current from streams of manifest rows and export lines.
 
-    ``output`` is ``summary`` (one row per pair, as the cohort run gives) or
+    ``output`` is ``summary`` (one row per pair, as the cohort run gives),
     ``candidates`` (a pair's tumor-only calls, withdrawn once a normal line at the
-    same position arrives).
+    same position arrives) or ``changes`` (when each of them entered and left the list).
     """
 
     def __init__(self, spark: SparkSession, folder: str, manifest_schema, calls_schema, output: str = "summary"):
@@ -134,8 +144,8 @@ class ExportStreamProcessor:
         self.calls_schema = calls_schema
         self.manifest_log = ArrivalLog(spark, os.path.join(folder, "manifest"), manifest_schema)
         self.lines_log = ArrivalLog(spark, os.path.join(folder, "lines"), calls_schema, bucket_column="file_path")
-        schema = SUMMARY_SCHEMA if output == "summary" else CANDIDATE_SCHEMA
-        self.table = PairTable(spark, os.path.join(folder, output), schema)
+        schemas = {"summary": SUMMARY_SCHEMA, "candidates": CANDIDATE_SCHEMA, "changes": CHANGE_SCHEMA}
+        self.table = PairTable(spark, os.path.join(folder, output), schemas[output])
 
     def tagged(self, manifest_stream: DataFrame, calls_stream: DataFrame) -> DataFrame:
         """One stream of both inputs: a ``kind`` tag and the union of their columns."""

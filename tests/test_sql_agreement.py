@@ -47,6 +47,15 @@ CORE = {
     "second_hit_genes",
     "loh_segments",
     "panel_of_normals_screen",
+    "pair_purity_fit",
+    "variant_expected_rank",
+    "cohort_loss_map",
+    "replicate_concordance",
+    "copy_gain_effect",
+    "purity_by_exclusion",
+    "candidate_review_sheet",
+    "purity_revisions",
+    "candidate_change_log",
 }
 
 
