@@ -72,15 +72,25 @@ LAYOUTS = (
 )
 
 
+#: Fields of the layouts that hold a list of objects.
+LISTS = sorted({path.split("[]")[0] for known in LAYOUTS for path in known.paths if "[]" in path})
+#: The JSON reader gives null for texts over 20 million characters unless told otherwise.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+
 def field_paths(record: Column) -> Column:
-    """Sorted paths of a JSON object's fields; fields of objects in a list follow ``name[].``."""
+    """Sorted paths of a JSON object's fields; those of any object in a list follow ``name[].``.
+
+    Lists are looked into where a layout has one of that name.
+    """
+    nested = F.from_json(record, ", ".join(f"`{name}` array<map<string, string>>" for name in LISTS), ANY_LENGTH)
+    none = F.array().cast("array<string>")
 
-    def nested(name: Column) -> Column:
-        first = F.call_function("get_json_object", record, F.concat(F.lit("$['"), name, F.lit("'][0]")))
-        inner = F.coalesce(F.json_object_keys(first), F.array().cast("array<string>"))
-        return F.concat(F.array(name), F.transform(inner, lambda field: F.concat(name, F.lit("[]."), field)))
+    def within(name: str) -> Column:
+        fields = F.flatten(F.transform(nested[name], lambda item: F.coalesce(F.map_keys(item), none)))
+        return F.coalesce(F.transform(fields, lambda field: F.concat(F.lit(f"{name}[]."), field)), none)
 
-    return F.array_sort(F.flatten(F.transform(F.json_object_keys(record), nested)))
+    return F.array_sort(F.array_distinct(F.concat(F.json_object_keys(record), *map(within, LISTS))))
 
 
 def canonical_turns(records: DataFrame, column: str = "record") -> DataFrame:
@@ -92,7 +102,7 @@ def canonical_turns(records: DataFrame, column: str = "record") -> DataFrame:
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for known in LAYOUTS:
         same = F.col("fingerprint") == F.xxhash64(F.array(*map(F.lit, sorted(known.paths))))
-        parsed = bind(F.from_json(column, known.schema), known.turns)
+        parsed = bind(F.from_json(column, known.schema, ANY_LENGTH), known.turns)
         layout, turns = F.when(same, known.name).otherwise(layout), F.when(same, parsed).otherwise(turns)
     return marked.withColumns({"layout": layout, "turns": turns}).drop("fingerprint")
 
@@ -148,7 +158,11 @@ def read_loss(formatted: Column) -> Column:
 
 
 def digest_chats(records: DataFrame) -> DataFrame:
-    """Format JSON records (``conv_id``, ``record``) and digest what the format gives back."""
+    """Format JSON records (``conv_id``, ``record``) and digest what the format gives back.
+
+    Repeated records give a row each. A record that is null or of no declared layout keeps
+    its row with null digests.
+    """
     formatted = canonical_turns(records).select("conv_id", format_turns(F.col("turns")).alias("f"))
     read = formatted.select("conv_id", "f", read_turns(F.col("f.text")).alias("turns"), F.array_join(read_loss(F.col("f")), "").alias("loss"))
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lohcohort.llm.storage import keep
+from lohcohort.llm.vectors import common_width, is_finite
 
 PAGE, FANOUT = 64, 8
 #: Vectors in a tree at most, and queries in a block, on average.
@@ -115,12 +116,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best other rows.
 
     ``vectors`` has ``vec_id`` and ``vector``, whole numbers as doubles; ties go to the
-    smaller id. Null vectors, and those with null components, take no part. Repeated rows
-    under one id count as one; an empty table gives an empty result.
+    smaller id. Null and empty vectors, those with null or infinite components and those of
+    another length than most take no part. Repeated rows under one id count as one; an empty
+    table gives an empty result.
     """
-    usable = F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x))
-    rows = keep(vectors.filter(usable).select("vec_id", "vector").dropDuplicates(["vec_id"]))
-    n = rows.count()
+    usable = keep(vectors.filter(F.col("vector").isNotNull() & is_finite(F.col("vector"))).select("vec_id", "vector").dropDuplicates(["vec_id"]))
+    width, n = common_width(usable)
+    rows = usable.filter(F.size("vector") == width)
     result = "query_id long, rank int, vec_id long, score long"
     if not n:
         return vectors.sparkSession.createDataFrame([], result)
@@ -148,11 +150,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         own = _matrix(frame["vector"])
+        small = np.abs(own).max() <= 2**24  # whole numbers that 4 bytes hold exactly
         ids = frame["vec_id"].to_numpy()
         scores = own @ sampled.T
         scores[ids[:, None] == sample_ids[None, :]] = -np.inf
         floor = np.sort(scores, 1)[:, -k] if len(sample_ids) >= k else np.full(len(ids), -np.inf)
-        return pd.DataFrame({"block": [frame["block"].iloc[0]], "ids": [ids.tobytes()], "queries": [own.astype(np.float32).tobytes()], "floor": [floor.tobytes()]})
+        return pd.DataFrame({"block": [frame["block"].iloc[0]], "ids": [ids.tobytes()], "queries": [own.astype(np.float32 if small else np.float64).tobytes()], "floor": [floor.tobytes()]})
 
     packed = queries.groupBy("block").applyInPandas(pack, "block long, ids binary, queries binary, floor binary")
     up_to = lambda last: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long")))
@@ -166,7 +169,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
             built = build(stored_rows["vec_id"].to_numpy(), _matrix(stored_rows["vector"]))
             for ids, own, floor in zip(asked["ids"], asked["queries"], asked["floor"], strict=True):
                 query_ids = np.frombuffer(ids, np.int64)
-                matrix = np.frombuffer(own, np.float32).astype(np.float64).reshape(len(query_ids), -1)
+                small = len(own) == 4 * width * len(query_ids)
+                matrix = np.frombuffer(own, np.float32 if small else np.float64).astype(np.float64).reshape(len(query_ids), width)
                 who, found, scores = search(built, query_ids, matrix, np.frombuffer(floor), k)
                 parts.append(pd.DataFrame({"query_id": query_ids[who], "vec_id": found, "score": scores.astype(np.int64)}))
         return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
