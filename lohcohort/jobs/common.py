@@ -55,6 +55,11 @@ def results_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
     return work_folder(spark, "results", dataset_tag(tables_dir), RUN, job)
 
 
+def shared_results_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Where every run of a job publishes its tables for one input folder (see ``sources.results``)."""
+    return work_folder(spark, "results", dataset_tag(tables_dir), job)
+
+
 def state_folder(spark: SparkSession, tables_dir: str, job: str, names: tuple[str, ...]) -> str:
     """Where a job keeps its progress over the named input tables.
 

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lohcohort.jobs.base_sql import COHORT_CTES, chrom_num_sql, clean_sql, locus_sql, pos_num_sql, vaf_sql
-from lohcohort.jobs.common import cohort, results_folder, tables
+from lohcohort.jobs.common import cohort, results_folder, shared_results_folder, tables
 from lohcohort.operators import display, exports, variants
 from lohcohort.plans import pipelines
 from lohcohort.plans.run import LINE_COLUMNS, run_cohort
 from lohcohort.session import write_table
 from lohcohort.sources.export_files import parse_exports
-from lohcohort.sources.results import read_results, write_results
+from lohcohort.sources.results import new_version, publish, read_results, write_results
 from lohcohort.sources.tables import read_table
 
 PAIRED_OUT = variants.PAIRED_COLUMNS
@@ -76,9 +76,14 @@ BUILD_ANALYZED_SITES_SQL = COHORT_CTES + "SELECT * FROM analyzed"
 
 
 def cohort_purity_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole analysis, stage by stage into stored tables; returns the pair summary."""
+    """The whole analysis, stage by stage into stored tables; returns the pair summary.
+
+    The tables replace those of earlier runs once all are complete.
+    """
     t = tables(spark, tables_dir)
-    written = run_cohort(t.manifest, t.calls, results_folder(spark, tables_dir, "run"))
+    version = new_version(shared_results_folder(spark, tables_dir, "run"))
+    written = run_cohort(t.manifest, t.calls, version)
+    publish(spark, version)
     return written["summary"]
 
 
@@ -103,7 +108,7 @@ LEFT JOIN (SELECT pair_id, count(*) AS n_candidates FROM candidates GROUP BY pai
 def results_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write paired sites, candidates and analyzed sites to one folder; reload analyzed."""
     c = cohort(spark, tables_dir)
-    folder = results_folder(spark, tables_dir, "round_trip")
+    folder = shared_results_folder(spark, tables_dir, "round_trip")
     write_results(
         {"paired": c.paired.select(*PAIRED_OUT), "candidates": c.candidates, "analyzed": c.analyzed}, folder
     )

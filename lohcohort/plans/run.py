@@ -1,9 +1,8 @@
 """The full cohort run as materialized stages.
 
 Each stage writes its table under one output folder and the next stage reads it
-back, so a lost executor or a restarted run never recomputes more than one stage,
-and every table is overwritten whole: a rerun, after a complete or partial run,
-leaves exactly the same tables.
+back, so a lost executor never recomputes more than one stage. A rerun gives the same
+tables; ``sources.results`` lets them replace those of an earlier run all at once.
 
 Stages: cleaned lines and quarantined files -> paired sites and candidates ->
 analyzed sites -> per-pair summary.
