@@ -8,7 +8,8 @@ not hold nearly all of the article uses its own.
 
 Menus and the like are known by their tag, role or class. Such a mark can also stand on a
 wrapper around the whole page ("has-sidebar"), so marks are judged once the page is read:
-one that hides the page's article is ignored.
+one that hides the page's article is ignored. On pages without an article or main element,
+containers are scored by how much of their text is links; those that are mostly links go.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ SKIPPED_ROLES = frozenset("navigation banner complementary contentinfo search di
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent gdpr notice popup modal overlay nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar widget footer masthead comment comments disqus respond share sharing social related recommended newsletter "
-    "subscribe subscription login signup pagination pager".split()
+    "subscribe subscription login signup pagination pager legal copyright colophon".split()
 )
 BLOCKS = frozenset(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li "
@@ -51,6 +52,9 @@ SHARE = 0.8
 #: A host's path counts on pages where it holds this share of the article.
 NEARLY_ALL = 0.95
 
+#: A container with this share of its text in links is a list of links.
+LINKED = 0.5
+
 #: The open elements around a text that are marked or articles: number, tag, whether marked.
 Around = tuple[tuple[int, str, bool], ...]
 
@@ -65,26 +69,50 @@ class Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str | None, bool, Around]] = []  # tag, name as a container, skipped, around
-        self.read: list[tuple[tuple[str, ...], list[tuple[Around, str]]]] = []
-        self.text: list[tuple[Around, str]] = []
+        self.read: list[tuple[tuple[str, ...], list[tuple[Around, str, bool]]]] = []
+        self.text: list[tuple[Around, str, bool]] = []  # around, text, whether in a link
+        self.links = 0
         self.elements = 0
         self.feed(html)
         self.close()
         self._end_block()
         held: Counter[Around] = Counter()
         for _, parts in self.read:
-            for around, text in parts:
+            for around, text, _ in parts:
                 held[around] += len(text.strip())
         ignored = self._ignored_marks(held)
         shown = {around for around in held if all(number in ignored for number, _, marked in around if marked)}
-        texts = ((path, " ".join("".join([text for around, text in parts if around in shown]).split())) for path, parts in self.read)
+        join = lambda texts: " ".join("".join(texts).split())
+        texts = ((path, join([text for around, text, _ in parts if around in shown])) for path, parts in self.read)
         self.blocks = [(path, text) for path, text in texts if text]
+        if not any(name.split(".")[0] in ARTICLES for path in {path for path, _ in self.blocks} for name in path):
+            linked = ((path, join([text for around, text, linked in parts if linked and around in shown])) for path, parts in self.read)
+            self.blocks = self._without_link_lists(self.blocks, [(path, text) for path, text in linked if text])
 
     def _end_block(self) -> None:
         if self.text:
             self.read.append((tuple(name for _, name, _, _ in self.open if name), self.text))
         self.text = []
 
+    @staticmethod
+    def _without_link_lists(blocks: list[tuple[tuple[str, ...], str]], links: list[tuple[tuple[str, ...], str]]) -> list[tuple[tuple[str, ...], str]]:
+        """The blocks outside containers whose text is mostly ``links``; all of them if none is left."""
+        numbers: dict[tuple[int, str], int] = {}
+
+        def containers(path: tuple[str, ...]) -> list[int]:
+            around = [-1]
+            for name in path:
+                around.append(numbers.setdefault((around[-1], name), len(numbers)))
+            return around[1:]
+
+        size, linked = Counter(), Counter()
+        for counts, texts in ((size, blocks), (linked, links)):
+            for path, text in texts:
+                for number in containers(path):
+                    counts[number] += len(text)
+        lists = {number for number, n in linked.items() if n >= LINKED * size[number]}
+        return [block for block in blocks if lists.isdisjoint(containers(block[0]))] or blocks
+
     @staticmethod
     def _ignored_marks(held: Counter[Around]) -> set[int]:
         """Marked elements that hide the page's article: a main element, or more text than is unmarked."""
@@ -119,6 +147,7 @@ class Page(HTMLParser):
     def _close(self, depth: int) -> None:
         if any(x[0] in BLOCKS for x in self.open[depth:]):
             self._end_block()
+        self.links -= sum(x[0] == "a" for x in self.open[depth:])
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -146,6 +175,7 @@ class Page(HTMLParser):
         name = None
         if tag in CONTAINERS:
             name = ".".join([tag, *sorted(set(re.sub(r"\d+", "", attributes.get("class") or "").split()))])
+        self.links += tag == "a"
         self.open.append((tag, name, skipped, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -159,7 +189,7 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
-            self.text.append((self.open[-1][3] if self.open else (), data))
+            self.text.append((self.open[-1][3] if self.open else (), data, self.links > 0))
 
 
 def best_path(page: Page) -> tuple[str, ...]:
@@ -186,7 +216,7 @@ def main_text(page: Page, host_path: str | None) -> str:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """``host`` and ``path``, the container path most of its pages vote for, weighted by text."""
+    """``host`` and ``path``, the container path most of its pages vote for."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
