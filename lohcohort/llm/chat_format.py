@@ -83,14 +83,17 @@ def field_paths(record: Column) -> Column:
 
     Lists are looked into where a layout has one of that name.
     """
-    nested = F.from_json(record, ", ".join(f"`{name}` array<map<string, string>>" for name in LISTS), ANY_LENGTH)
     none = F.array().cast("array<string>")
 
-    def within(name: str) -> Column:
+    def within(nested: Column, name: str) -> Column:
         fields = F.flatten(F.transform(nested[name], lambda item: F.coalesce(F.map_keys(item), none)))
         return F.coalesce(F.transform(fields, lambda field: F.concat(F.lit(f"{name}[]."), field)), none)
 
-    return F.array_sort(F.array_distinct(F.concat(F.json_object_keys(record), *map(within, LISTS))))
+    schema = ", ".join(f"`{name}` array<map<string, string>>" for name in LISTS)
+    in_lists = bind(F.from_json(record, schema, ANY_LENGTH), lambda nested: F.concat(*[within(nested, name) for name in LISTS]))
+    has_lists = lambda names: F.arrays_overlap(names, F.array(*map(F.lit, LISTS)))
+    paths = bind(F.json_object_keys(record), lambda names: F.when(has_lists(names), F.concat(names, in_lists)).otherwise(names))
+    return F.array_sort(F.array_distinct(paths))
 
 
 def canonical_turns(records: DataFrame, column: str = "record") -> DataFrame:
