@@ -154,6 +154,20 @@ def test_similar_sets_always_share_an_entry():
             assert np.intersect1d(ngram_join.entries(a, common, counts), ngram_join.entries(b, common, counts)).size
 
 
+def test_common_shingles_are_found_however_many_documents_there_are(spark, monkeypatch):
+    # Made-up texts: each of 50 passages is quoted by 20 of 1,000 documents.
+    monkeypatch.setattr(ngram_join, "SAMPLE", 40)
+    passage = lambda k: " ".join(f"passage{k}word{i}" for i in range(5))
+    texts = spark.createDataFrame([(i, f"{passage(i % 50)} own{i}") for i in range(1000)], "doc_id long, text string")
+    sets = ngram_join.shingle_sets(texts)
+    quoted = np.concatenate([ngram_join.Shingles().of(passage(k)) for k in range(50)])
+    shingles, counts = ngram_join.common_shingles(texts, sets)
+    assert np.isin(quoted, shingles).sum() > 35 and counts.min() >= ngram_join.COMMON
+    monkeypatch.setattr(ngram_join, "LISTED", 20)
+    few, high = ngram_join.common_shingles(texts, sets)
+    assert len(few) <= 20 and high.min(initial=99) > counts.min()
+
+
 def test_packing_places_every_piece_once(docs, no_docs, texts):
     rows = packing.pack(docs, tokenizer_path("word_bpe_49k.json"), capacity=64).toPandas()
     assert packing.pack(no_docs, tokenizer_path("word_bpe_49k.json")).count() == 0
