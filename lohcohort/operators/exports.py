@@ -129,10 +129,12 @@ def unique_lines(calls: DataFrame, fields: list[str] | None = None) -> DataFrame
 def lines_of(files: DataFrame, calls: DataFrame, fields: list[str]) -> DataFrame:
     """The export lines of ``files``, rows repeating (file_path, line_no) counted once.
 
-    Lines of other files go before repeats are looked for. Where the join spreads lines by
-    file, removing repeats, which are exact copies, needs no further shuffle.
+    Lines move once, by file: those of one file resemble each other and so take little room
+    on the way. Repeats, which are exact copies, then go before a file that serves several
+    pairs has its lines multiplied.
     """
-    return calls.select("file_path", "line_no", *fields).join(files, "file_path").distinct()
+    once = calls.select("file_path", "line_no", *fields).repartition("file_path").distinct()
+    return once.join(files, "file_path")
 
 
 def ingest_variant_exports(manifest: DataFrame, calls: DataFrame) -> DataFrame:

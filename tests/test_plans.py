@@ -6,7 +6,7 @@ import pytest
 
 from lohcohort.jobs import core, quality, review, sites, summaries
 from lohcohort.jobs.common import cohort
-from lohcohort.operators import variants
+from lohcohort.operators import exports, variants
 from lohcohort.plans.pipelines import Cohort
 from lohcohort.sources.tables import CohortTables
 
@@ -63,3 +63,12 @@ def test_role_filter_pushed_to_manifest_scan(spark, small_tables):
     lazy = Cohort.from_tables(CohortTables(spark, small_tables))
     plan = plan_text(variants.tumor_only_calls(lazy.clean_lines))
     assert "PushedFilters" in plan
+
+
+def test_export_lines_move_once_by_file(spark, small_tables):
+    t = CohortTables(spark, small_tables)
+    for read in (exports.read_variant_exports, exports.ingest_variant_exports):
+        plan = plan_text(read(t.manifest, t.calls))
+        moves = [step for step in plan.splitlines() if "Exchange hashpartitioning(" in step]
+        assert any("hashpartitioning(file_path" in step for step in moves)
+        assert not any("line_no" in step for step in moves)
