@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from lohcohort.operators import identity
 from lohcohort.operators.identity import sample_identity
 from lohcohort.operators.intervals import purity_bootstrap
+from lohcohort.session import materialize
 
 
 def made_up_files() -> dict[tuple[str, str], set[str]]:
@@ -44,6 +46,23 @@ def test_best_normals_match_brute_force(spark):
     assert got["p03"][1] == "normal p04" and got["p07"][1] == "normal p07"
 
 
+def test_copies_of_a_file_are_compared_once(spark, monkeypatch):
+    """40 pairs whose made-up files all hold the same loci: one normal and one tumor are compared."""
+    stored = {}
+
+    def keep(df, name):
+        stored[name] = materialize(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(identity, "materialize", keep)
+    held = {"normal": range(10), "tumor": range(2, 11)}
+    rows = [(f"p{i:02}", role, f"{role} {i:02}", f"1 [chr1:g.{at} (hg19)]") for i in range(40) for role, loci in held.items() for at in loci]
+    lines = spark.createDataFrame(rows, "pair_id string, role string, file_path string, pos_raw string")
+    got = sample_identity(lines, lines.select("pair_id").distinct()).collect()
+    assert sorted(map(tuple, got)) == [(f"p{i:02}", 8 / 11, f"normal {i:02}", 8 / 11, True) for i in range(40)]
+    assert stored["asked-loci"].count() == stored["panel-loci"].count() == 1
+
+
 def below(values: list[int], bound: float, including: bool) -> float:
     """The exact share of resampled means below a bound, from the distribution of the total."""
     one = np.bincount(values) / len(values)
