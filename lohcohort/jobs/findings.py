@@ -79,7 +79,7 @@ FROM numbered WHERE lost GROUP BY pair_id, chromosome, run
 def panel_of_normals_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each tumor-only candidate's locus occurs in other patients' normal files."""
     c = cohort(spark, tables_dir)
-    return genes.panel_of_normals_screen(c.candidates, c.clean_lines)
+    return genes.panel_of_normals_screen(c.candidates, c.measured_calls)
 
 
 PANEL_OF_NORMALS_SCREEN_SQL = COHORT_CTES + """,
@@ -152,7 +152,7 @@ def pair_purity_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_identity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each tumor's similarity to its own normal, and the normal of the cohort that fits it best."""
     c = cohort(spark, tables_dir)
-    return identity.sample_identity(c.clean_lines, c.pairs)
+    return identity.sample_identity(c.measured_calls, c.pairs)
 
 
 SAMPLE_IDENTITY_CHECK_SQL = COHORT_CTES + """,

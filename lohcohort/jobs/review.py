@@ -152,7 +152,7 @@ FROM steps s LEFT JOIN later l ON l.entry_id = s.entry_id LEFT JOIN earlier e ON
 def candidate_review_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tumor-only candidate with the evidence a reviewer needs to triage it."""
     c = cohort(spark, tables_dir)
-    return review.candidate_sheet(c.candidates, c.analyzed, c.clean_lines, c.calls, c.sample_purity)
+    return review.candidate_sheet(c.candidates, c.analyzed, c.measured_calls, c.calls, c.sample_purity)
 
 
 CANDIDATE_REVIEW_SHEET_SQL = COHORT_CTES + f""",

@@ -109,6 +109,11 @@ def resolve_manifest(manifest: DataFrame) -> DataFrame:
     return used.withColumn("missing", missing_headers()).withColumn("valid", F.size("missing") == 0)
 
 
+def used_files(manifest: DataFrame) -> DataFrame:
+    """``pair_id``, ``role`` and ``file_path`` of the used files with a complete header."""
+    return resolve_manifest(manifest).filter(F.col("valid")).select("pair_id", "role", "file_path")
+
+
 def quarantined_files(manifest: DataFrame) -> DataFrame:
     """Used files whose header lacks a required column; they contribute no lines."""
     return resolve_manifest(manifest).filter(~F.col("valid")).select(
@@ -145,8 +150,7 @@ def ingest_variant_exports(manifest: DataFrame, calls: DataFrame) -> DataFrame:
     serving several pairs appears once per pair. The nine kept fields are trimmed,
     unquoted and empty-to-null.
     """
-    used = resolve_manifest(manifest).filter(F.col("valid")).select("pair_id", "role", "file_path")
-    joined = lines_of(used, calls, KEPT_FIELDS)
+    joined = lines_of(used_files(manifest), calls, KEPT_FIELDS)
     return joined.select(
         "pair_id",
         "role",

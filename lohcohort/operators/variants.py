@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from lohcohort.functions.exprs import (
     chrom_num_of,
+    clean_field,
     locus_of,
     pos_num_of,
     vaf_from_coverage,
 )
+from lohcohort.operators.exports import lines_of
 
 # Pharmacogenes and genes with pseudogenes that the analysis leaves out by default.
 EXCLUDED_GENES = ("CYP2D6", "CYP1A2", "CYP2C19", "CYP3A4", "CYP3A5", "PMS2", "SDHA")
@@ -38,6 +40,9 @@ PAIRED_COLUMNS = [
     "pos_num",
 ]
 
+# Export line columns that pairing and candidate lists are made from.
+CALL_COLUMNS = ["file_path", "line_no", "gene", "pos_raw", "hgvs_c", "coverage"]
+
 CANDIDATE_COLUMNS = ["pair_id", "locus", "gene", "hgvs_c", "vaf_tumor"]
 
 
@@ -75,6 +80,21 @@ def add_vaf(df: DataFrame, src: str = "coverage", dst: str = "vaf", default: flo
     return df.withColumn(dst, vaf)
 
 
+def measured(clean_lines: DataFrame) -> DataFrame:
+    """Lines with their frequency as ``vaf``, parsed before they move: it is far shorter than the coverage text."""
+    return clean_lines if "vaf" in clean_lines.columns else add_vaf(clean_lines)
+
+
+def measured_calls(files: DataFrame, calls: DataFrame) -> DataFrame:
+    """The cleaned calls of ``files`` with what pairing and candidate lists need of them.
+
+    These are the lines ``clean_calls`` keeps of the ingested ones. Excluded lines and the
+    other fields are dropped before anything moves.
+    """
+    cleaned = calls.select("file_path", "line_no", *[clean_field(name).alias(name) for name in CALL_COLUMNS[2:]])
+    return lines_of(files, cleaned.transform(clean_calls).transform(add_vaf), ["gene", "pos_raw", "hgvs_c", "vaf"])
+
+
 def _side(lines: DataFrame, role: str, suffix: str, columns: Iterable[str]) -> DataFrame:
     side = lines.filter(F.col("role") == role)
     return side.select(
@@ -109,14 +129,7 @@ def paired_join(clean_lines: DataFrame) -> DataFrame:
 
     Carries a ``matched`` flag telling whether the normal line found a tumor line.
     """
-    pairs = pair_variants(clean_lines)
-    pairs = pairs.withColumns(
-        {
-            "locus": locus_of("pos_raw"),
-            "vaf_normal": vaf_from_coverage("coverage_normal"),
-            "vaf_tumor": vaf_from_coverage("coverage_tumor"),
-        }
-    ).transform(add_coordinates)
+    pairs = pair_variants(measured(clean_lines), ("gene", "hgvs_c", "vaf")).transform(add_locus).transform(add_coordinates)
     return pairs.select(*PAIRED_COLUMNS, "matched")
 
 
@@ -155,13 +168,13 @@ def tumor_only_candidates(clean_lines: DataFrame, *also: str) -> DataFrame:
 
     Further columns of the lines are kept if named.
     """
-    calls = tumor_only_calls(clean_lines)
+    calls = tumor_only_calls(measured(clean_lines))
     return calls.select(
         "pair_id",
         locus_of("pos_raw").alias("locus"),
         "gene",
         "hgvs_c",
-        F.coalesce(vaf_from_coverage("coverage"), F.lit(0.0)).alias("vaf_tumor"),
+        F.coalesce("vaf", F.lit(0.0)).alias("vaf_tumor"),
         *also,
     )
 

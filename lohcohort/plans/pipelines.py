@@ -188,10 +188,15 @@ class Cohort:
     def clean_lines(self) -> DataFrame:
         return variants.clean_calls(self.lines)
 
+    @cached_property
+    def measured_calls(self) -> DataFrame:
+        """The cleaned lines with their parsed frequency and only the fields that pairing needs."""
+        return self._stage("measured_calls", lambda: variants.measured_calls(exports.used_files(self.manifest), self.calls))
+
     @cached_property
     def paired_all(self) -> DataFrame:
         """The pairing join before the heterozygous filter."""
-        return self._stage("paired_all", lambda: variants.paired_join(self.clean_lines))
+        return self._stage("paired_all", lambda: variants.paired_join(self.measured_calls))
 
     @cached_property
     def paired(self) -> DataFrame:
@@ -214,14 +219,14 @@ class Cohort:
     @cached_property
     def candidates(self) -> DataFrame:
         return self._stage(
-            "candidates", lambda: somatic_candidates(self.clean_lines).select(*CANDIDATE_RANKED_COLUMNS)
+            "candidates", lambda: somatic_candidates(self.measured_calls).select(*CANDIDATE_RANKED_COLUMNS)
         )
 
     @cached_property
     def candidates_rescued(self) -> DataFrame:
         return self._stage(
             "candidates_rescued",
-            lambda: somatic_candidates(self.clean_lines, rescue=True, paired_all=self.paired_all).select(
+            lambda: somatic_candidates(self.measured_calls, rescue=True, paired_all=self.paired_all).select(
                 *CANDIDATE_RANKED_COLUMNS
             ),
         )
@@ -239,7 +244,7 @@ class Cohort:
         """Distinct tumor-only candidates without their display rank."""
         if self.stage_folder is not None:
             return self.candidates.select(*variants.CANDIDATE_COLUMNS)
-        return variants.tumor_only_candidates(self.clean_lines).select(*variants.CANDIDATE_COLUMNS).distinct()
+        return variants.tumor_only_candidates(self.measured_calls).select(*variants.CANDIDATE_COLUMNS).distinct()
 
     @cached_property
     def summary(self) -> DataFrame:

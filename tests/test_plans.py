@@ -72,3 +72,13 @@ def test_export_lines_move_once_by_file(spark, small_tables):
         moves = [step for step in plan.splitlines() if "Exchange hashpartitioning(" in step]
         assert any("hashpartitioning(file_path" in step for step in moves)
         assert not any("line_no" in step for step in moves)
+
+
+def test_calls_move_without_the_fields_that_pairing_ignores(spark, small_tables):
+    lazy = Cohort.from_tables(CohortTables(spark, small_tables))
+    expected = variants.add_vaf(lazy.clean_lines).select(*lazy.measured_calls.columns)
+    assert lazy.measured_calls.count() == expected.count()
+    assert lazy.measured_calls.exceptAll(expected).isEmpty()
+    for branch in (lazy.paired_all, lazy.candidate_rows):
+        read = [scan.split("ReadSchema:")[1] for scan in plan_text(branch).splitlines() if "variant_calls.parquet" in scan]
+        assert read and not any("nuc_change" in columns for columns in read)
