@@ -275,7 +275,7 @@ RESCUE_LOW_NORMAL_SQL = COHORT_CTES + "SELECT * FROM rescued"
 def merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct union of tumor-only and rescued calls."""
     c = cohort(spark, tables_dir)
-    tumor_only = variants.tumor_only_candidates(c.clean_lines)
+    tumor_only = variants.tumor_only_candidates(c.measured_calls)
     return variants.merge_candidates(tumor_only, variants.rescue_low_normal(c.paired_all))
 
 
