@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from lohcohort.operators import review
+from lohcohort.operators.variants import CALL_COLUMNS
 from lohcohort.plans import history
 from lohcohort.plans.pipelines import Cohort
 from lohcohort.streaming.pair_table import PairTable, path_exists
@@ -141,9 +142,10 @@ class ExportStreamProcessor:
         self.folder = folder
         self.output = output
         self.manifest_schema = manifest_schema
-        self.calls_schema = calls_schema
+        # Only what the results need is read and logged; the other export fields are most of a line.
+        self.calls_schema = StructType([f for f in calls_schema if f.name in CALL_COLUMNS])
         self.manifest_log = ArrivalLog(spark, os.path.join(folder, "manifest"), manifest_schema)
-        self.lines_log = ArrivalLog(spark, os.path.join(folder, "lines"), calls_schema, bucket_column="file_path")
+        self.lines_log = ArrivalLog(spark, os.path.join(folder, "lines"), self.calls_schema, bucket_column="file_path")
         schemas = {"summary": SUMMARY_SCHEMA, "candidates": CANDIDATE_SCHEMA, "changes": CHANGE_SCHEMA}
         self.table = PairTable(spark, os.path.join(folder, output), schemas[output])
 

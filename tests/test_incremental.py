@@ -104,6 +104,14 @@ def test_candidate_withdrawn_when_normal_line_arrives(spark):
     assert processor.result().count() == 0
 
 
+def test_export_stream_logs_only_what_results_need(spark, small_tables, tmp_path):
+    t = CohortTables(spark, small_tables)
+    stream = ExportStreamProcessor(spark, str(tmp_path), t.manifest.schema, t.calls.schema)
+    stream.process(stream.tagged(t.manifest, t.calls), 0)
+    assert set(stream.lines_log.read().columns) == {"file_path", "line_no", "gene", "pos_raw", "hgvs_c", "coverage"}
+    assert_same_rows(stream.result().toPandas(), Cohort.from_tables(t).summary.toPandas())
+
+
 def test_curated_stream_matches_batch(spark):
     manifest, calls = edge_pair.manifest(spark), edge_pair.calls(spark)
     cohort = Cohort(manifest, calls)
