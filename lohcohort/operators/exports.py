@@ -135,11 +135,14 @@ def lines_of(files: DataFrame, calls: DataFrame, fields: list[str]) -> DataFrame
     """The export lines of ``files``, rows repeating (file_path, line_no) counted once.
 
     Lines move once, by file: those of one file resemble each other and so take little room
-    on the way. Repeats, which are exact copies, then go before a file that serves several
-    pairs has its lines multiplied.
+    on the way. Where ``files`` is small, lines of other files are dropped before. Repeats,
+    which are exact copies, then go before a file that serves several pairs has its lines
+    multiplied.
     """
-    once = calls.select("file_path", "line_no", *fields).repartition("file_path").distinct()
-    return once.join(files, "file_path")
+    named = calls.select("file_path", "line_no", *fields).join(files.select("file_path"), "file_path", "left_semi")
+    once = named.repartition("file_path").distinct()
+    # The files of one part are few, so a hash table of them spares sorting the lines.
+    return once.join(files.hint("shuffle_hash"), "file_path")
 
 
 def ingest_variant_exports(manifest: DataFrame, calls: DataFrame) -> DataFrame:

@@ -82,24 +82,24 @@ class ArrivalLog:
             return self.spark.createDataFrame([], StructType([*self.schema.fields, StructField("batch", StringType())]))
         return self._logged()
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """Logged rows whose bucket column is one of ``keys`` (a one-column frame)."""
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """Logged rows of the buckets that hold any of ``keys`` (a one-column frame), other keys included.
+
+        Nothing moves: whoever needs only the rows of ``keys`` joins them once what moves is narrow.
+        """
         if not path_exists(self.spark, self.folder):
             return self.spark.createDataFrame([], self.schema)
         logged = self._logged()
         column = self.bucket_column
         wanted = keys.select(F.col(keys.columns[0]).alias(column)).distinct()
         buckets = sorted({r[0] for r in wanted.select(file_bucket(column)).distinct().collect()})
-        pruned = logged.filter(F.col("key_bucket").isin(buckets))
-        return pruned.join(wanted, column, "left_semi").drop("batch", "key_bucket")
+        return logged.filter(F.col("key_bucket").isin(buckets)).drop("batch", "key_bucket")
 
 
 def _recompute(manifest_rows: DataFrame, calls: DataFrame, output: str) -> DataFrame:
-    files = manifest_rows.select("file_path").distinct()
-    needed = calls.join(files, "file_path", "left_semi")
     if output == "changes":
-        return history.candidate_changes(manifest_rows, needed)
-    cohort = Cohort(manifest_rows, needed)
+        return history.candidate_changes(manifest_rows, calls)
+    cohort = Cohort(manifest_rows, calls)
     if output == "summary":
         return cohort.summary
     return cohort.candidate_rows
@@ -171,7 +171,7 @@ class ExportStreamProcessor:
             .distinct()
         )
         manifest_rows = logged_manifest.join(changed, "pair_id", "left_semi")
-        lines_needed = self.lines_log.read_keys(manifest_rows.select("file_path"))
+        lines_needed = self.lines_log.read_near(manifest_rows.select("file_path"))
         rows = _recompute(manifest_rows, lines_needed, self.output)
         self.table.upsert(rows, changed)
 

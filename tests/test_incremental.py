@@ -13,6 +13,7 @@ from lohcohort.plans.pipelines import Cohort
 from lohcohort.sources.exclusion_store import ExclusionStore
 from lohcohort.sources.tables import CohortTables
 from lohcohort.streaming.incremental import (
+    ArrivalLog,
     CuratedPurityStream,
     ExportStreamProcessor,
     PairResultsUpdater,
@@ -180,3 +181,13 @@ def test_progress_starts_afresh_when_an_input_is_rewritten(spark, small_tables,
     assert state_folder(spark, folder, "test", names) == first
     entries.limit(3).coalesce(1).write.mode("overwrite").parquet(f"{folder}/locus_exclusions.parquet")
     assert state_folder(spark, folder, "test", names) != first
+
+
+def test_logged_lines_are_found_without_moving_any(spark, tmp_path):
+    log = ArrivalLog(spark, str(tmp_path / "lines"), "file_path string, line_no int", bucket_column="file_path")
+    log.write(spark.createDataFrame([(f"f{i}", 1) for i in range(200)], "file_path string, line_no int"), 0)
+    near = log.read_near(spark.createDataFrame([("f7",)], "file_path string"))
+    found = {r["file_path"] for r in near.collect()}
+    assert "f7" in found and len(found) < 50
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
