@@ -45,7 +45,7 @@ def manifest_of(moments: DataFrame) -> DataFrame:
 
 def purity_revisions(moments: DataFrame, calls: DataFrame) -> DataFrame:
     """The cohort summary at each moment, with the files behind it; null for quarantined files."""
-    results = Cohort(manifest_of(moments), calls).summary.withColumnRenamed("pair_id", "moment_id")
+    results = Cohort(manifest_of(moments), calls, keep_calls=True).summary.withColumnRenamed("pair_id", "moment_id")
     files = [F.when(F.size(missing_headers(F.col(f"{role}.header_line"))) == 0, F.col(f"{role}.file_path")).alias(f"{role}_file") for role in ROLES]
     return moments.join(results, "moment_id", "left").select("pair_id", "valid_from", *files, *RESULTS)
 
@@ -56,7 +56,7 @@ def candidate_changes(manifest: DataFrame, calls: DataFrame) -> DataFrame:
     An entry is compared with itself at the moments before and after, by their numbers.
     """
     known = moments(manifest)
-    listed = Cohort(manifest_of(known), calls).candidate_rows.withColumnRenamed("pair_id", "moment_id")
+    listed = Cohort(manifest_of(known), calls, keep_calls=True).candidate_rows.withColumnRenamed("pair_id", "moment_id")
     entry = Window.partitionBy(*CANDIDATE_COLUMNS).orderBy("number")
     rows = known.select("moment_id", "pair_id", "number", "valid_from", "next_at").join(listed, "moment_id")
     near = rows.withColumns({"before": F.lag("number").over(entry), "after": F.lead("number").over(entry)})

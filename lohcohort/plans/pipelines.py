@@ -158,12 +158,14 @@ class Cohort:
     With a ``stage_folder``, the stage tables (cleaned lines, the pairing join,
     analyzed sites, candidate lists) are written there once and read by every later
     use; the folder must be specific to the inputs and the code that built it.
-    Without one, only the analyzed sites are stored, in a fresh folder.
+    Without one, only the analyzed sites are stored, in a fresh folder, and with
+    ``keep_calls`` also the measured calls, for callers that run the whole analysis at once.
     """
 
     manifest: DataFrame
     calls: DataFrame
     stage_folder: str | None = None
+    keep_calls: bool = False
 
     @classmethod
     def from_tables(cls, tables: CohortTables, stage_folder: str | None = None) -> Cohort:
@@ -190,8 +192,12 @@ class Cohort:
 
     @cached_property
     def measured_calls(self) -> DataFrame:
-        """The cleaned lines with their parsed frequency and only the fields that pairing needs."""
-        return self._stage("measured_calls", lambda: variants.measured_calls(exports.used_files(self.manifest), self.calls))
+        """The cleaned lines with their parsed frequency and only the fields that pairing needs.
+
+        Both sides of the pairing and of the candidate lists read them, each with filters of
+        its own; stored, the export lines are parsed and moved a single time.
+        """
+        return self._stage("measured_calls", lambda: variants.measured_calls(exports.used_files(self.manifest), self.calls), always=self.keep_calls)
 
     @cached_property
     def paired_all(self) -> DataFrame:

@@ -99,7 +99,7 @@ class ArrivalLog:
 def _recompute(manifest_rows: DataFrame, calls: DataFrame, output: str) -> DataFrame:
     if output == "changes":
         return history.candidate_changes(manifest_rows, calls)
-    cohort = Cohort(manifest_rows, calls)
+    cohort = Cohort(manifest_rows, calls, keep_calls=True)
     if output == "summary":
         return cohort.summary
     return cohort.candidate_rows

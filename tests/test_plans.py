@@ -82,3 +82,10 @@ def test_calls_move_without_the_fields_that_pairing_ignores(spark, small_tables)
     for branch in (lazy.paired_all, lazy.candidate_rows):
         read = [scan.split("ReadSchema:")[1] for scan in plan_text(branch).splitlines() if "variant_calls.parquet" in scan]
         assert read and not any("nuc_change" in columns for columns in read)
+
+
+def test_stored_calls_give_the_same_summary_without_reading_the_exports_again(spark, small_tables):
+    t = CohortTables(spark, small_tables)
+    kept = Cohort(t.manifest, t.calls, keep_calls=True).summary
+    assert "variant_calls.parquet" not in plan_text(kept)
+    assert sorted(kept.collect()) == sorted(Cohort(t.manifest, t.calls).summary.collect())
