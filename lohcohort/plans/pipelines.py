@@ -214,9 +214,11 @@ class Cohort:
 
         Downstream aggregates then plan against a stored table instead of inlining
         the per-site arithmetic into their pushed-down filters, and a lost
-        executor recomputes from here rather than from the raw lines.
+        executor recomputes from here rather than from the raw lines. They are paired
+        here and not read from ``paired_all``: only heterozygous normal lines and no tumor
+        fields but the frequency have to move.
         """
-        return self._stage("analyzed", lambda: analyze_sites(self.paired), always=True)
+        return self._stage("analyzed", lambda: analyze_sites(build_paired_sites(self.measured_calls)), always=True)
 
     @cached_property
     def analyzed(self) -> DataFrame:

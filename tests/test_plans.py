@@ -89,3 +89,10 @@ def test_stored_calls_give_the_same_summary_without_reading_the_exports_again(sp
     kept = Cohort(t.manifest, t.calls, keep_calls=True).summary
     assert "variant_calls.parquet" not in plan_text(kept)
     assert sorted(kept.collect()) == sorted(Cohort(t.manifest, t.calls).summary.collect())
+
+
+def test_analyzed_sites_do_not_need_the_whole_pairing(spark, small_tables, tmp_path):
+    t = CohortTables(spark, small_tables)
+    analyzed = Cohort(t.manifest, t.calls, str(tmp_path)).analyzed
+    assert not (tmp_path / "paired_all").exists()
+    assert analyzed.count() == variants.keep_heterozygous(Cohort(t.manifest, t.calls).paired_all).count()
