@@ -77,7 +77,9 @@ def analyze_sites(paired: DataFrame, ranked: bool = True) -> DataFrame:
     Keeps helper columns (``vaf_tumor``, ``purity_raw``, ``chrom_num``, ``pos_num``,
     ``matched``) next to the published ones; callers select what they need.
     """
-    sites = paired.select(
+    # A ranked pair comes together before its frequencies are derived: those are most of a site.
+    together = paired.repartition("pair_id") if ranked else paired
+    sites = together.select(
         "pair_id",
         "locus",
         F.col("gene_normal").alias("gene"),

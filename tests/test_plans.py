@@ -7,6 +7,7 @@ import pytest
 from lohcohort.jobs import core, quality, review, sites, summaries
 from lohcohort.jobs.common import cohort
 from lohcohort.operators import exports, variants
+from lohcohort.plans import pipelines
 from lohcohort.plans.pipelines import Cohort
 from lohcohort.sources.tables import CohortTables
 
@@ -96,3 +97,9 @@ def test_analyzed_sites_do_not_need_the_whole_pairing(spark, small_tables, tmp_p
     analyzed = Cohort(t.manifest, t.calls, str(tmp_path)).analyzed
     assert not (tmp_path / "paired_all").exists()
     assert analyzed.count() == variants.keep_heterozygous(Cohort(t.manifest, t.calls).paired_all).count()
+
+
+def test_sites_move_before_their_frequencies_are_derived(spark, small_tables):
+    paired = cohort(spark, small_tables).paired
+    plan = plan_text(pipelines.analyze_sites(paired))
+    assert "vaf_exp_loh" in plan and "vaf_exp_loh" not in plan.split("Exchange hashpartitioning(pair_id", 1)[1]
