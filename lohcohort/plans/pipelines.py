@@ -101,7 +101,7 @@ def analyze_sites(paired: DataFrame, ranked: bool = True) -> DataFrame:
 
 def rank_candidates(candidates: DataFrame) -> DataFrame:
     """Distinct candidate rows with their per-pair rank in locus text order."""
-    distinct = candidates.select(*variants.CANDIDATE_COLUMNS).distinct()
+    distinct = candidates.select(*variants.CANDIDATE_COLUMNS).repartition("pair_id").distinct()
     return rank_within(distinct, candidate_order())
 
 

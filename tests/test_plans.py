@@ -103,3 +103,10 @@ def test_sites_move_before_their_frequencies_are_derived(spark, small_tables):
     paired = cohort(spark, small_tables).paired
     plan = plan_text(pipelines.analyze_sites(paired))
     assert "vaf_exp_loh" in plan and "vaf_exp_loh" not in plan.split("Exchange hashpartitioning(pair_id", 1)[1]
+
+
+def test_candidates_move_once_to_be_ranked(spark):
+    found = spark.createDataFrame([("p", "chr1:g.5", "G", "c.1A>T", 0.2)] * 2 + [("p", None, None, None, 0.0)], variants.CANDIDATE_COLUMNS)
+    ranked = pipelines.rank_candidates(found)
+    assert plan_text(ranked).count("Exchange ") == 1
+    assert sorted((r["rank"], r["locus"]) for r in ranked.collect()) == [(1, "chr1:g.5"), (2, None)]
