@@ -154,6 +154,24 @@ def test_similar_sets_always_share_an_entry():
             assert np.intersect1d(ngram_join.entries(a, common, counts), ngram_join.entries(b, common, counts)).size
 
 
+def test_near_copies_are_paired_once_not_under_every_shared_entry(spark, monkeypatch):
+    # Made-up texts: 40 pairs of near copies, and 12 copies in a row that differ in one word each.
+    text = lambda k, end: " ".join(f"text{k}word{i}" for i in range(200)) + f" {end}"
+    texts = [text(k, end) for k in range(40) for end in "ab"] + [text("many", end) for end in "abcdefghijkl"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = []
+    shared_entries = ngram_join.shared_entries
+    monkeypatch.setattr(ngram_join, "shared_entries", lambda *given: found.append(shared_entries(*given)) or found[-1])
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicates(rows).collect()}
+    assert got == {i: i - i % 2 if i < 80 else 80 for i in range(len(texts))}
+    assert found[-1].count() == 0
+    # A set that is not joined yet still meets all others of a large group.
+    entries = spark.createDataFrame([(7, i) for i in range(12)], "entry long, set_id long")
+    told = np.arange(1, 11), np.zeros(10, np.int64)
+    assert shared_entries(entries, told).filter("wide").count() == 11
+    assert shared_entries(entries, (np.arange(1, 12), np.zeros(11, np.int64))).count() == 0
+
+
 def test_common_shingles_are_found_however_many_documents_there_are(spark, monkeypatch):
     # Made-up texts: each of 50 passages is quoted by 20 of 1,000 documents.
     monkeypatch.setattr(ngram_join, "SAMPLE", 40)
